@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Leading or trailing Unicode white space, no-break spaces included.
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
+
+
+def strip_space(col: Column | str) -> Column:
+    """The text without surrounding white space (Unicode, so no-break spaces too)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, _EDGE_SPACE, "")
+
+
 def _key(value):
     if value is None:
         return None
