@@ -98,4 +98,6 @@ def distinct_so_far(df: DataFrame, key: str, member: str, ts: str, tiebreak: str
     out = running_count(flagged.drop("_rf_first"), key, ts, tiebreak, name,
                         values={name: F.col("_rf_new")})
     seen_self = F.when(F.col(member).isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    return out.withColumn(name, F.greatest(F.col(name) - seen_self, F.lit(0))).drop("_rf_new")
+    # greatest() skips nulls, so a null key's null count is kept explicitly.
+    others = F.when(F.col(name).isNotNull(), F.greatest(F.col(name) - seen_self, F.lit(0)))
+    return out.withColumn(name, others.cast("long")).drop("_rf_new")
