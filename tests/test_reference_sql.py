@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ringfence.plans import intake, predictions
+from ringfence.plans import extract, intake, predictions
 from ringfence.plans.oracles import reference_sql
 from tests.compare import assert_same_rows, duckdb_views
 
@@ -35,6 +35,25 @@ JOBS = [
     ("inference_metrics", predictions.inference_metrics, ()),
     ("score_distribution", predictions.score_distribution, ()),
     ("daily_inference_metrics", predictions.daily_inference_metrics, ("score_distribution",)),
+    ("age_bucket", extract.age_bucket, ()),
+    ("calendar_flags", extract.calendar_flags, ()),
+    ("cluster_stats", extract.cluster_stats, ()),
+    ("age_income_zscore", extract.age_income_zscore, ()),
+    ("region_income_zscore", extract.region_income_zscore, ()),
+    ("velocity_score", extract.velocity_score, ()),
+    ("anomaly_score", extract.anomaly_score, ()),
+    ("dataset_summary", extract.dataset_summary, ()),
+    ("fraud_rate_by_segment", extract.fraud_rate_by_segment, ()),
+    ("class_weight", extract.class_weight, ()),
+    ("select_features", extract.select_features, ()),
+    ("align_features", extract.align_features, ()),
+    ("standard_scale", extract.standard_scale, ()),
+    ("ordinal_encode", extract.ordinal_encode, ()),
+    ("preprocess_features", extract.preprocess_features, ()),
+    ("validate_loan_applications", extract.validate_loan_applications, ()),
+    ("dedupe_loan_applications", extract.dedupe_loan_applications, ()),
+    ("csv_roundtrip", extract.csv_roundtrip, ()),
+
 ]
 
 
