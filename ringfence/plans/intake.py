@@ -88,19 +88,31 @@ COUNTER_COLUMNS = [
 def counter_features(events: DataFrame) -> DataFrame:
     """All counters per application, identifiers replaced by their short hashes.
 
-    The stages are chained rather than joined: each one shuffles by its own key
-    and carries the other columns along, so no join by application id is needed.
+    Each counter family is computed on its own narrow projection of the events
+    and keyed by application id; the families are then joined on that id.
+    Chaining the families instead would nest every earlier stage twice inside
+    the next one, so the plan would grow exponentially with the number of
+    counters.
     """
-    out = add_trailing_counts(events)
-    out = add_reuse_counts(out)
-    out = add_shared_identity_counts(out)
-    out = add_prior_history(out)
-    return out.select(
-        "application_id", "ts",
+    key = "application_id"
+    trailing = add_trailing_counts(events.select(key, ORDER_TS, APPLICANT)).select(
+        key, "multiple_applications_last_1h", "multiple_applications_last_24h")
+    reuse = add_reuse_counts(events.select(key, ORDER_TS, "device_id", "ip_address")).select(
+        key, "device_reuse_count", "ip_reuse_count")
+    shared = add_shared_identity_counts(
+        events.select(key, ORDER_TS, APPLICANT, "device_id", "ip_address")).select(
+        key, "shared_device_with_other_iin_count", "shared_ip_with_other_iin_count")
+    history = add_prior_history(events.select(key, ORDER_TS, APPLICANT, "status")).select(
+        key, "previous_applications_count", "previous_rejections_count")
+    hashed = events.select(
+        key, "ts",
         short_sha256("national_id").alias("iin_hash"),
         short_sha256("device_id").alias("device_id_hash"),
-        short_sha256("ip_address").alias("ip_address_hash"),
-        *COUNTER_COLUMNS)
+        short_sha256("ip_address").alias("ip_address_hash"))
+    out = hashed
+    for part in (trailing, reuse, shared, history):
+        out = out.join(part, on=key, how="left")
+    return out.select(key, "ts", "iin_hash", "device_id_hash", "ip_address_hash", *COUNTER_COLUMNS)
 
 
 def log_counter_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
