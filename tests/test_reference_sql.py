@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ringfence.plans import extract, intake, predictions
+from ringfence.plans import extract, intake, predictions, requests
 from ringfence.plans.oracles import reference_sql
 from tests.compare import assert_same_rows, duckdb_views
 
@@ -53,6 +53,11 @@ JOBS = [
     ("validate_loan_applications", extract.validate_loan_applications, ()),
     ("dedupe_loan_applications", extract.dedupe_loan_applications, ()),
     ("csv_roundtrip", extract.csv_roundtrip, ()),
+    ("parse_scoring_requests", requests.parse_scoring_requests, ()),
+    ("apply_request_defaults", requests.apply_request_defaults, ()),
+    ("validate_scoring_requests", requests.validate_scoring_requests, ()),
+    ("request_quarantine_report", requests.request_quarantine_report, ()),
+    ("enrich_requests_with_history_stats", requests.enrich_requests_with_history_stats, ()),
 
 ]
 
