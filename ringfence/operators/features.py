@@ -34,63 +34,90 @@ def with_category_key(df: DataFrame, raw: str, out: str) -> DataFrame:
     return lookup_join(df, mapping, on=raw, how="left")
 
 
-def cluster_stats(df: DataFrame, cluster: str = "cluster_id", label: str = "is_fraud") -> DataFrame:
-    """Add ``cluster_size`` and ``cluster_fraud_ratio`` (3 decimals, half to even).
+def fit_cluster_stats(df: DataFrame, cluster: str = "cluster_id",
+                      label: str = "is_fraud") -> DataFrame:
+    """One row per cluster (id at least 0): its size and fraud share (3 decimals)."""
+    return (df.where(_in_cluster(cluster)).groupBy(cluster)
+              .agg(F.count(F.lit(1)).alias("cluster_size"),
+                   round_half_even(F.avg(F.col(label).cast("double")), 3)
+                   .alias("cluster_fraud_ratio")))
+
+
+def _in_cluster(cluster: str) -> Column:
+    return F.coalesce(F.col(cluster) >= 0, F.lit(False))
 
-    Rows outside any cluster (negative or null id) get size 1 and ratio 0.0.
-    They are most of the table, so they bypass the join instead of piling up
-    in the join partition of a single key.
+
+def apply_cluster_stats(df: DataFrame, stats: DataFrame, cluster: str = "cluster_id") -> DataFrame:
+    """Attach cluster size and ratio; rows outside any cluster get 1 and 0.0.
+
+    Unclustered rows are most of the table, so they bypass the join instead of
+    piling up in the join partition of a single key.
     """
-    in_cluster = F.coalesce(F.col(cluster) >= 0, F.lit(False))
-    stats = (df.where(in_cluster).groupBy(cluster)
-               .agg(F.count(F.lit(1)).alias("cluster_size"),
-                    round_half_even(F.avg(F.col(label).cast("double")), 3)
-                    .alias("cluster_fraud_ratio")))
-    clustered = lookup_join(df.where(in_cluster), stats, on=cluster, how="left")
-    alone = df.where(~in_cluster).select(
+    inside = _in_cluster(cluster)
+    clustered = lookup_join(df.where(inside), stats, on=cluster, how="left")
+    alone = df.where(~inside).select(
         *df.columns, F.lit(1).cast("long").alias("cluster_size"),
         F.lit(0.0).alias("cluster_fraud_ratio"))
     return clustered.select(*df.columns, "cluster_size", "cluster_fraud_ratio").unionByName(alone)
 
 
-def group_zscore(df: DataFrame, value: str, group: str, out: str, digits: int = 3) -> DataFrame:
-    """Add ``out = (value - mean) / (sample std + 1e-9)`` within ``group``, rounded.
+def cluster_stats(df: DataFrame, cluster: str = "cluster_id", label: str = "is_fraud") -> DataFrame:
+    """Add ``cluster_size`` and ``cluster_fraud_ratio`` computed on ``df`` itself."""
+    return apply_cluster_stats(df, fit_cluster_stats(df, cluster, label), cluster)
 
-    Null when the value or group is null or the group has fewer than two
-    non-null values.
-    """
-    stats = (df.where(F.col(group).isNotNull()).groupBy(group)
-               .agg(F.count(value).alias("_rf_n"), F.avg(value).alias("_rf_mean"),
-                    F.stddev_samp(value).alias("_rf_std")))
+
+def fit_group_stats(df: DataFrame, value: str, group: str) -> DataFrame:
+    """Per non-null group: count, mean and sample deviation of the non-null values."""
+    return (df.where(F.col(group).isNotNull()).groupBy(group)
+              .agg(F.count(value).alias(f"{group}__n"), F.avg(value).alias(f"{group}__mean"),
+                   F.stddev_samp(value).alias(f"{group}__std")))
+
+
+def apply_group_zscore(df: DataFrame, stats: DataFrame, value: str, group: str, out: str,
+                       digits: int = 3) -> DataFrame:
+    """Add ``out = (value - mean) / (sample std + 1e-9)`` rounded; null when the value
+    or group is null or the group has fewer than two values."""
     joined = lookup_join(df, stats, on=group, how="left")
-    z = (F.col(value) - F.col("_rf_mean")) / (F.col("_rf_std") + F.lit(EPSILON))
-    z = F.when(F.col("_rf_n") >= 2, round_half_even(z, digits))
-    return joined.withColumn(out, z).drop("_rf_n", "_rf_mean", "_rf_std")
+    z = (F.col(value) - F.col(f"{group}__mean")) / (F.col(f"{group}__std") + F.lit(EPSILON))
+    z = F.when(F.col(f"{group}__n") >= 2, round_half_even(z, digits))
+    return joined.withColumn(out, z).drop(f"{group}__n", f"{group}__mean", f"{group}__std")
+
+
+def group_zscore(df: DataFrame, value: str, group: str, out: str, digits: int = 3) -> DataFrame:
+    return apply_group_zscore(df, fit_group_stats(df, value, group), value, group, out, digits)
+
+
+AGE_BAND = "_rf_band"
+REGION_KEY = "_rf_region"
 
 
 def age_income_zscore(df: DataFrame) -> DataFrame:
-    banded = df.withColumn("_rf_band", age_bucket("age"))
-    return group_zscore(banded, "monthly_income", "_rf_band", "age_income_zscore").drop("_rf_band")
+    banded = df.withColumn(AGE_BAND, age_bucket("age"))
+    return group_zscore(banded, "monthly_income", AGE_BAND, "age_income_zscore").drop(AGE_BAND)
 
 
 def region_income_zscore(df: DataFrame) -> DataFrame:
-    keyed = with_category_key(df, "region", "_rf_region")
-    return group_zscore(keyed, "monthly_income", "_rf_region", "region_income_zscore") \
-        .drop("_rf_region")
-
-
-def _min_max_scaled(df: DataFrame, raw: Column, out: str, low: float, high: float,
-                    digits: int) -> DataFrame:
-    """``out = (raw - min) / (max - min + 1e-9) * (high - low) + low`` over the whole table,
-    rounded; min and max ignore NaN and null.  The bounds are one aggregate row."""
-    staged = df.withColumn("_rf_raw", raw)
-    clean = F.when(~F.isnan("_rf_raw"), F.col("_rf_raw"))
-    bounds = staged.agg(F.min(clean).alias("_rf_lo"), F.max(clean).alias("_rf_hi"))
-    joined = staged.crossJoin(F.broadcast(bounds))
-    scaled = ((F.col("_rf_raw") - F.col("_rf_lo")) / (F.col("_rf_hi") - F.col("_rf_lo") + F.lit(EPSILON))
-              * F.lit(float(high - low)) + F.lit(float(low)))
+    keyed = with_category_key(df, "region", REGION_KEY)
+    return group_zscore(keyed, "monthly_income", REGION_KEY, "region_income_zscore") \
+        .drop(REGION_KEY)
+
+
+def fit_bounds(df: DataFrame, raw: Column, name: str) -> DataFrame:
+    """One row: min and max of ``raw`` ignoring NaN and null."""
+    clean = F.when(~F.isnan(raw), raw)
+    return df.agg(F.min(clean).alias(f"{name}__lo"), F.max(clean).alias(f"{name}__hi"))
+
+
+def apply_min_max(df: DataFrame, bounds: DataFrame, raw: Column, name: str, out: str,
+                  low: float, high: float, digits: int) -> DataFrame:
+    """``out = (raw - min) / (max - min + 1e-9) * (high - low) + low``, rounded; NaN gives
+    null.  The bounds are a single row, broadcast with a proven size of one."""
+    joined = df.crossJoin(F.broadcast(bounds)).withColumn("_rf_raw", raw)
+    lo, hi = F.col(f"{name}__lo"), F.col(f"{name}__hi")
+    scaled = (F.col("_rf_raw") - lo) / (hi - lo + F.lit(EPSILON)) * F.lit(float(high - low)) \
+        + F.lit(float(low))
     scaled = F.when(~F.isnan("_rf_raw"), round_half_even(scaled, digits))
-    return joined.withColumn(out, scaled).drop("_rf_raw", "_rf_lo", "_rf_hi")
+    return joined.withColumn(out, scaled).drop("_rf_raw", f"{name}__lo", f"{name}__hi")
 
 
 def velocity_raw() -> Column:
@@ -102,7 +129,9 @@ def velocity_raw() -> Column:
 
 def velocity_score(df: DataFrame) -> DataFrame:
     """Add ``application_velocity_score``: burst counters and fill time scaled to 1..10."""
-    return _min_max_scaled(df, velocity_raw(), "application_velocity_score", 1, 10, 1)
+    bounds = fit_bounds(df, velocity_raw(), "velocity")
+    return apply_min_max(df, bounds, velocity_raw(), "velocity", "application_velocity_score",
+                         1, 10, 1)
 
 
 def anomaly_raw(ratio: str = "cluster_fraud_ratio") -> Column:
@@ -127,9 +156,37 @@ def anomaly_raw(ratio: str = "cluster_fraud_ratio") -> Column:
 
 def anomaly_score(df: DataFrame) -> DataFrame:
     """Add ``anomaly_score`` in 0..1; needs ``cluster_fraud_ratio`` (see ``cluster_stats``)."""
-    return _min_max_scaled(df, anomaly_raw(), "anomaly_score", 0, 1, 4)
+    bounds = fit_bounds(df, anomaly_raw(), "anomaly")
+    return apply_min_max(df, bounds, anomaly_raw(), "anomaly", "anomaly_score", 0, 1, 4)
 
 
 def calendar_flags(df: DataFrame) -> DataFrame:
     return df.withColumn("night_application_flag", night_flag("application_hour")) \
              .withColumn("weekend_flag", weekend_flag("application_weekday"))
+
+
+def derived_features(df: DataFrame) -> DataFrame:
+    """Add every derived column: calendar flags, cluster size and ratio, both income
+    z-scores, velocity and anomaly scores.
+
+    All statistics are fitted on ``df`` itself (each a small aggregate of it)
+    and then attached in one chain of joins, so the plan references the input
+    a fixed number of times however many features are added.
+    """
+    base = df
+    clusters = fit_cluster_stats(base)
+    bands = fit_group_stats(base.withColumn(AGE_BAND, age_bucket("age")), "monthly_income",
+                            AGE_BAND)
+    keyed_base = with_category_key(base, "region", REGION_KEY)
+    regions = fit_group_stats(keyed_base, "monthly_income", REGION_KEY)
+    velocity = fit_bounds(base, velocity_raw(), "velocity")
+
+    out = calendar_flags(keyed_base.withColumn(AGE_BAND, age_bucket("age")))
+    out = apply_cluster_stats(out, clusters)
+    out = apply_group_zscore(out, bands, "monthly_income", AGE_BAND, "age_income_zscore")
+    out = apply_group_zscore(out, regions, "monthly_income", REGION_KEY, "region_income_zscore")
+    out = apply_min_max(out, velocity, velocity_raw(), "velocity", "application_velocity_score",
+                        1, 10, 1)
+    anomaly = fit_bounds(apply_cluster_stats(base, clusters), anomaly_raw(), "anomaly")
+    out = apply_min_max(out, anomaly, anomaly_raw(), "anomaly", "anomaly_score", 0, 1, 4)
+    return out.drop(AGE_BAND, REGION_KEY)

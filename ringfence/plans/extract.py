@@ -84,18 +84,13 @@ def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_table(df: DataFrame) -> DataFrame:
-    """The 43 columns of the labelled feature table (plus application_id first).
+    """The 43 columns of the labelled feature table, after application_id and submitted_at.
 
     Cluster statistics, both income z-scores, velocity and anomaly scores are
     computed over the whole table; calendar flags per row.
     """
-    out = fe.calendar_flags(df)
-    out = fe.cluster_stats(out)
-    out = fe.age_income_zscore(out)
-    out = fe.region_income_zscore(out)
-    out = fe.velocity_score(out)
-    out = fe.anomaly_score(out)
-    return out.select("application_id", *FEATURE_TABLE_COLUMNS)
+    out = fe.derived_features(df)
+    return out.select("application_id", "submitted_at", *FEATURE_TABLE_COLUMNS)
 
 
 def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
