@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ringfence.plans import extract, intake, predictions, requests
+from ringfence.plans import extract, intake, predictions, requests, streams
 from ringfence.plans.oracles import reference_sql
 from tests.compare import assert_same_rows, duckdb_views
 
@@ -58,6 +58,9 @@ JOBS = [
     ("validate_scoring_requests", requests.validate_scoring_requests, ()),
     ("request_quarantine_report", requests.request_quarantine_report, ()),
     ("enrich_requests_with_history_stats", requests.enrich_requests_with_history_stats, ()),
+    ("stream_inference_metrics", streams.stream_inference_metrics, ("score_distribution",)),
+    ("stream_metrics_by_activation", streams.stream_metrics_by_activation, ()),
+    ("stream_ingest_application_log", streams.stream_ingest_application_log, ()),
 
 ]
 
