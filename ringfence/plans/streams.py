@@ -17,6 +17,7 @@ from ringfence.session import new_output_dir
 from ringfence.sources.tables import read_table
 from ringfence.streaming import ingest as ing
 from ringfence.streaming import monitoring as mon
+from ringfence.streaming import velocity
 from ringfence.streaming.sources import stream_files
 
 COUNTER_SCHEMA = T.StructType(
@@ -74,3 +75,13 @@ def stream_ingest_application_log(spark: SparkSession, folder: str, work_dir: st
     return spark.read.schema(stream.schema).parquet(f"{work}/table").select(
         "application_id", "ts", "national_id", "device_id", "ip_address", "status", "channel",
         "ingested_at")
+
+
+def stream_velocity_counters(spark: SparkSession, folder: str, work_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Trailing 1-hour and 24-hour applicant counts kept current as the log streams in."""
+    work = _work(spark, "stream_velocity_counters", work_dir)
+    mon.use_rocksdb_state(spark)
+    stream = stream_files(spark, folder, "application_log", max_files_per_trigger)
+    mon.run_to_end(velocity.maintain(stream, work))
+    return velocity.current_counts(spark, work)

@@ -54,3 +54,8 @@ def test_ingestion_survives_a_restart(spark, odd):
     result = _run_in_installments(spark, odd, "application_log",
                                   streams.stream_ingest_application_log)
     assert_same_rows(result, duckdb_views(odd), reference_sql("stream_ingest_application_log"))
+
+
+def test_velocity_counters_survive_a_restart(spark, odd):
+    result = _run_in_installments(spark, odd, "application_log", streams.stream_velocity_counters)
+    assert_same_rows(result, duckdb_views(odd), reference_sql("trailing_counts"))
