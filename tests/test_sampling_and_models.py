@@ -101,3 +101,24 @@ def test_training_job_metadata(spark, medium):
     assert meta["num_cols"] + meta["cat_cols"] == meta["feature_cols"]
     assert 0 <= meta["best_iteration"] < 500
     assert meta["val_auc_roc"] >= 0.90
+
+
+def test_request_scoring_stream_equals_batch_and_routes_versions(spark, small):
+    import duckdb  # noqa: F401
+    from ringfence.plans import scoring
+    from ringfence.plans.oracles import reference_sql
+    from tests.compare import duckdb_views
+    batch = scoring.batch_score_requests(spark, small)
+    stream = scoring.stream_score_requests(spark, small)
+    assert sorted(batch.collect()) == sorted(stream.collect())
+    con = duckdb_views(small)
+    valid = con.execute(f"SELECT request_id FROM ({reference_sql('validate_scoring_requests')}) "
+                        "WHERE is_valid").fetchall()
+    assert batch.count() == len(valid)
+    expected = dict(con.execute("""
+        WITH r AS (SELECT DISTINCT request_id, received_at FROM scoring_requests)
+        SELECT r.request_id, arg_max(a.model_version, a.activated_at)
+        FROM r JOIN model_activations a ON a.activated_at <= r.received_at GROUP BY 1""").fetchall())
+    got = {r["request_id"]: r["model_version"] for r in batch.collect()}
+    assert all(got[k] == expected[k] for k in got)
+    assert all(0 <= r["fraud_score"] <= 100 for r in batch.collect())
