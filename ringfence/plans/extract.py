@@ -266,3 +266,17 @@ def csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None)
     out_dir = out_dir or new_output_dir(spark, "loan_applications_csv")
     write_csv(applications(spark, folder), out_dir)
     return read_csv(spark, out_dir)
+
+
+def upsert_loan_applications(spark: SparkSession, folder: str, table: str | None = None,
+                             loads_per_run: int | None = None) -> DataFrame:
+    """Merge the extract's daily loads (by UTC date of loaded_at) into a table keyed by
+    application_id, ``loads_per_run`` loads per commit, until it is up to date."""
+    from ringfence.operators import upsert
+    table = table or new_output_dir(spark, "loan_applications_merged")
+    source = read_table(spark, folder, TABLE).select(
+        "application_id", "submitted_at", "loaded_at", "is_fraud")
+    while upsert.merge_pending_loads(source, table, max_loads=loads_per_run):
+        pass
+    merged = upsert.current(spark, table)
+    return merged.select("application_id", "submitted_at", "loaded_at", "is_fraud", "load_date")

@@ -58,6 +58,7 @@ JOBS = [
     ("validate_scoring_requests", requests.validate_scoring_requests, ()),
     ("request_quarantine_report", requests.request_quarantine_report, ()),
     ("enrich_requests_with_history_stats", requests.enrich_requests_with_history_stats, ()),
+    ("upsert_loan_applications", extract.upsert_loan_applications, ()),
     ("stream_inference_metrics", streams.stream_inference_metrics, ("score_distribution",)),
     ("stream_metrics_by_activation", streams.stream_metrics_by_activation, ()),
     ("stream_ingest_application_log", streams.stream_ingest_application_log, ()),
@@ -76,3 +77,24 @@ def test_job_matches_reference_sql(spark, data_root, folder_name, name, job, map
     folder = f"{data_root}/{folder_name}"
     con = duckdb_views(folder)
     assert_same_rows(job(spark, folder), con, reference_sql(name), map_columns=maps)
+
+
+def test_merging_load_by_load_equals_merging_at_once(spark, odd):
+    import tempfile
+
+    from ringfence.operators import upsert
+    from ringfence.sources.tables import read_table
+    con = duckdb_views(odd)
+    sql = reference_sql("upsert_loan_applications")
+    stepwise = extract.upsert_loan_applications(spark, odd, tempfile.mkdtemp(), loads_per_run=9)
+    assert_same_rows(stepwise, con, sql)
+    table = tempfile.mkdtemp()
+    extract.upsert_loan_applications(spark, odd, table)
+    version, _ = upsert.last_commit(spark, table)
+    source = read_table(spark, odd, "loan_applications").select(
+        "application_id", "submitted_at", "loaded_at", "is_fraud")
+    assert upsert.merge_pending_loads(source, table) == 0
+    again = upsert.merge_latest(upsert.current(spark, table).drop("load_date").unionByName(
+        source.where("loaded_at < timestamp'2026-02-01 00:00:00'")), "application_id", "loaded_at")
+    assert again.count() == upsert.current(spark, table).count()
+    assert upsert.last_commit(spark, table)[0] == version
