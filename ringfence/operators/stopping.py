@@ -1,0 +1,91 @@
+"""Early stopping of boosted trees on average precision with patience.
+
+MLlib stops boosting on validation loss only, so the precision curve is
+computed after fitting: every tree's output on every row is weighted and
+summed cumulatively (one array per row), giving the margin after each round;
+the probability of a margin m is 1 / (1 + exp(-2m)).  Average precision per
+(part, round) is one grouped ranking aggregate.  The patience rule then runs
+on the curve, at most one row per round, on the driver.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ringfence.operators import evaluation as ev
+from ringfence.operators.modeling import BoostingParams, FraudModel, fit_boosted_trees, with_vector
+from ringfence.schema import LABEL, FeatureSpec
+
+PATIENCE = 30
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _cumulative(contributions: pd.Series) -> pd.Series:
+    return contributions.map(lambda a: np.cumsum(np.asarray(a, dtype=float)).tolist())
+
+
+def staged_probabilities(model: FraudModel, df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, ``round`` and the probability of the model cut after that round."""
+    vec = with_vector(model.preprocessor, df, model.spec, keep)
+    gbt = model.model
+    out = vec
+    names = []
+    for i, tree in enumerate(gbt.trees):
+        name = f"_rf_t{i}"
+        out = tree.copy().setPredictionCol(name).setFeaturesCol("features").transform(out)
+        names.append(name)
+    weights = gbt.treeWeights
+    contributions = F.array(*[F.col(n) * F.lit(float(w)) for n, w in zip(names, weights)])
+    staged = out.select(*keep, F.posexplode(_cumulative(contributions)).alias("round", "margin"))
+    return staged.select(*keep, F.col("round").cast("int").alias("round"),
+                         (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("margin"))))
+                         .alias("probability"))
+
+
+def precision_curve(model: FraudModel, train: DataFrame, validation: DataFrame) -> list[tuple]:
+    """[(round, train AP, validation AP)] for every fitted round."""
+    parts = train.withColumn("_rf_part", F.lit("train")).unionByName(
+        validation.withColumn("_rf_part", F.lit("validation")), allowMissingColumns=True)
+    staged = staged_probabilities(model, parts, ["_rf_part", LABEL]) \
+        .withColumnRenamed(LABEL, "label")
+    metrics = ev.ranking_metrics(staged, ["_rf_part", "round"]).collect()
+    by = {}
+    for r in metrics:
+        by.setdefault(r["round"], {})[r["_rf_part"]] = r["average_precision"]
+    return [(k, by[k].get("train"), by[k].get("validation")) for k in sorted(by)]
+
+
+def patience_rule(curve: list[tuple], patience: int = PATIENCE, max_rounds: int = 500):
+    """(best round, last round run, whether more rounds are needed to decide)."""
+    best, best_value = None, None
+    for rnd, _, val in curve:
+        value = -1.0 if val is None else val
+        if best is None or value > best_value:
+            best, best_value = rnd, value
+        if rnd - best >= patience:
+            return best, rnd, False
+    last = curve[-1][0]
+    return best, last, last + 1 < max_rounds
+
+
+def early_stopped_fit(train: DataFrame, validation: DataFrame, spec: FeatureSpec,
+                      params: BoostingParams = BoostingParams(), first_chunk: int = 64):
+    """Fit, compute the curve, grow the forest while the rule cannot decide, then refit
+    with the trees up to the best round.  Returns (model, curve rows, best round)."""
+    trees = min(first_chunk, params.max_trees)
+    while True:
+        model = fit_boosted_trees(train, spec, replace(params, max_trees=trees))
+        curve = precision_curve(model, train, validation)
+        best, last, undecided = patience_rule(curve, max_rounds=params.max_trees)
+        if not undecided or trees >= params.max_trees:
+            break
+        trees = min(params.max_trees, trees * 2)
+    rows = [(r, t, v, r == best) for r, t, v in curve if r <= last]
+    final = fit_boosted_trees(train, spec, replace(params, max_trees=best + 1))
+    return final, rows, best

@@ -210,3 +210,15 @@ def train_fraud_model(spark: SparkSession, folder: str, out_dir: str | None = No
                                  "cat_cols array<string>, n_features int, best_iteration int, "
                                  "threshold double, scale_pos_weight double, val_auc_roc double, "
                                  "val_auc_pr double")
+
+
+def early_stopping(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Average precision per boosting round on train and validation; stop 30 rounds
+    after the best validation round; save the model cut at the best round."""
+    from ringfence.operators.stopping import early_stopped_fit
+    df = split_features(spark, folder)
+    model, rows, _ = early_stopped_fit(df.where("split = 'train'"),
+                                       df.where("split = 'validation'"), FULL_SPEC)
+    model.save(out_dir or new_output_dir(spark, "early_stopped_model"))
+    return spark.createDataFrame(rows, "round int, train_average_precision double, "
+                                 "validation_average_precision double, is_best boolean")
