@@ -156,9 +156,12 @@ def rebuild_national_ids(spark: SparkSession, folder: str) -> DataFrame:
     people = read_table(spark, folder, "applicants")
     c = F.col("national_id")
     serial = F.when(nid.well_formed(c), F.substring(c, 8, 4))
-    rebuilt = nid.build_id(F.col("birth_date"), F.col("gender"), serial)
-    return people.select("applicant_id", rebuilt.alias("rebuilt_id"),
-                         F.when(rebuilt.isNotNull(), rebuilt == c).alias("matches"))
+    # The 11-digit head is its own column so the check digit reads it, not its expression.
+    staged = people.select("applicant_id", "national_id",
+                           nid.id_head(F.col("birth_date"), F.col("gender"), serial).alias("_head"))
+    rebuilt = nid.with_check_digit("_head")
+    return staged.select("applicant_id", rebuilt.alias("rebuilt_id"),
+                         F.when(F.col("_head").isNotNull(), rebuilt == c).alias("matches"))
 
 
 def registry_keys(people: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def parse_scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
 def apply_request_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """The seven optional fields of object bodies, with defaults for absent keys."""
     parsed = rq.parse_bodies(scoring_requests(spark, folder)).where(F.col(rq.OBJECT))
-    return parsed.select("request_id", *rq.with_defaults(OPTIONAL_REQUEST_FIELDS))
+    staged = rq.with_kinds(parsed, OPTIONAL_REQUEST_FIELDS)
+    return staged.select("request_id", *rq.with_defaults(OPTIONAL_REQUEST_FIELDS))
 
 
 def validate_scoring_requests(spark: SparkSession, folder: str,
@@ -52,13 +53,9 @@ def validate_scoring_requests(spark: SparkSession, folder: str,
 
 
 def request_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined requests per (field, rule).  Each request appears once after
-    de-duplication and lists a field at most once, so a row count is a
-    distinct-request count; the aggregate is partial per task."""
-    parsed = rq.parse_bodies(scoring_requests(spark, folder))
-    errors = parsed.select(F.explode(rq.request_errors()).alias("e"))
-    return errors.groupBy(F.col("e.field").alias("field"), F.col("e.rule").alias("rule")) \
-        .agg(F.count(F.lit(1)).alias("requests"))
+    """Quarantined requests per (field, rule) that occurs.  Each request appears once
+    after de-duplication and breaks at most one rule per field."""
+    return rq.violation_counts(scoring_requests(spark, folder))
 
 
 def enrich_requests_with_history_stats(spark: SparkSession, folder: str) -> DataFrame:
