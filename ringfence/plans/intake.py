@@ -3,6 +3,7 @@ pseudonymization, national id checks and applicant enrichment."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,17 @@ def intake_events(spark: SparkSession, folder: str) -> DataFrame:
         "application_id", "ts", "national_id", "device_id", "ip_address", "status", "channel")
 
 
+def counter_input(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The de-duplicated events, narrowed to ``columns`` and persisted.
+
+    Counter jobs read their events in several branches (keyed and unkeyed
+    rows, bucket totals, first sightings); persisting the narrow projection
+    lets every branch read it instead of scanning and de-duplicating the log
+    again.
+    """
+    return intake_events(spark, folder).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _is_rejection():
     return F.coalesce(F.lower(strip_space("status")) == "rejected", F.lit(False))
 
@@ -55,25 +67,25 @@ def add_prior_history(events: DataFrame) -> DataFrame:
 
 
 def trailing_counts(spark: SparkSession, folder: str) -> DataFrame:
-    events = intake_events(spark, folder).select("application_id", "ts", APPLICANT)
+    events = counter_input(spark, folder, "application_id", "ts", APPLICANT)
     return add_trailing_counts(events).select(
         "application_id", "multiple_applications_last_1h", "multiple_applications_last_24h")
 
 
 def reuse_counts(spark: SparkSession, folder: str) -> DataFrame:
-    events = intake_events(spark, folder).select("application_id", "ts", "device_id", "ip_address")
+    events = counter_input(spark, folder, "application_id", "ts", "device_id", "ip_address")
     return add_reuse_counts(events).select("application_id", "device_reuse_count", "ip_reuse_count")
 
 
 def shared_identity_counts(spark: SparkSession, folder: str) -> DataFrame:
-    events = intake_events(spark, folder).select(
-        "application_id", "ts", APPLICANT, "device_id", "ip_address")
+    events = counter_input(spark, folder, "application_id", "ts", APPLICANT, "device_id",
+                           "ip_address")
     return add_shared_identity_counts(events).select(
         "application_id", "shared_device_with_other_iin_count", "shared_ip_with_other_iin_count")
 
 
 def prior_history(spark: SparkSession, folder: str) -> DataFrame:
-    events = intake_events(spark, folder).select("application_id", "ts", APPLICANT, "status")
+    events = counter_input(spark, folder, "application_id", "ts", APPLICANT, "status")
     return add_prior_history(events).select(
         "application_id", "previous_applications_count", "previous_rejections_count")
 
@@ -117,7 +129,8 @@ def counter_features(events: DataFrame) -> DataFrame:
 
 def log_counter_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the pseudonymized counter table (no raw identifiers) and return it as written."""
-    table = counter_features(intake_events(spark, folder))
+    table = counter_features(counter_input(spark, folder, "application_id", "ts", APPLICANT,
+                                           "device_id", "ip_address", "status"))
     out_dir = out_dir or new_output_dir(spark, "log_counter_features")
     table.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
