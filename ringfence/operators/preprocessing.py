@@ -111,12 +111,12 @@ class Preprocessor:
         return staged.select(*keep, F.array(*parts).alias(out))
 
     def save(self, path: str) -> None:
-        self.scaler.write.mode("overwrite").parquet(f"{path}/scaler")
-        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.scaler.write.mode("errorifexists").parquet(f"{path}/scaler")
+        self.vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
         spark = self.scaler.sparkSession
         spark.createDataFrame(
             [(self.numeric, self.categorical)], "numeric array<string>, categorical array<string>"
-        ).write.mode("overwrite").json(f"{path}/columns")
+        ).write.mode("errorifexists").json(f"{path}/columns")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":

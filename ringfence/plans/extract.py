@@ -96,7 +96,7 @@ def feature_table(df: DataFrame) -> DataFrame:
 def build_feature_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the de-duplicated 43-column feature table and return it as written."""
     out_dir = out_dir or new_output_dir(spark, "feature_table")
-    feature_table(applications(spark, folder)).write.mode("overwrite").parquet(out_dir)
+    feature_table(applications(spark, folder)).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -198,9 +198,9 @@ def validate_loan_applications(spark: SparkSession, folder: str,
     """Write valid rows for training and invalid rows with their errors to quarantine."""
     checked = validated(applications(spark, folder))
     out_dir = out_dir or new_output_dir(spark, "validated_loan_applications")
-    checked.where("is_valid").drop("errors", "is_valid").write.mode("overwrite") \
+    checked.where("is_valid").drop("errors", "is_valid").write.mode("errorifexists") \
         .parquet(f"{out_dir}/valid")
-    checked.where("not is_valid").drop("is_valid").write.mode("overwrite") \
+    checked.where("not is_valid").drop("is_valid").write.mode("errorifexists") \
         .parquet(f"{out_dir}/quarantine")
     return checked.select("application_id", "is_valid", "errors")
 
@@ -218,7 +218,7 @@ def dedupe_loan_applications(spark: SparkSession, folder: str,
         F.count(F.lit(1)).alias("copies"), F.any_value(F.struct(*others)).alias("_row"))
     grouped = grouped.persist()
     out_dir = out_dir or new_output_dir(spark, "loan_applications_deduplicated")
-    grouped.select("application_id", "_row.*").write.mode("overwrite").parquet(out_dir)
+    grouped.select("application_id", "_row.*").write.mode("errorifexists").parquet(out_dir)
     return grouped.select("application_id", "_row.submitted_at", "_row.loaded_at",
                           "_row.is_fraud", "copies")
 
@@ -241,7 +241,7 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, columns=EXTRACT_COLUMN_NAMES) -> None:
     """Headed CSV in the fixed column order, no index column."""
-    df.select(*columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.select(*columns).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=EXTRACT_SCHEMA) -> DataFrame:

@@ -132,7 +132,7 @@ def log_counter_features(spark: SparkSession, folder: str, out_dir: str | None =
     table = counter_features(counter_input(spark, folder, "application_id", "ts", APPLICANT,
                                            "device_id", "ip_address", "status"))
     out_dir = out_dir or new_output_dir(spark, "log_counter_features")
-    table.write.mode("overwrite").parquet(out_dir)
+    table.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -150,7 +150,7 @@ def pseudonymize_application_log(spark: SparkSession, folder: str,
     """Write the log with hashed identifiers only, and return it as written."""
     table = pseudonymize(intake_events(spark, folder))
     out_dir = out_dir or new_output_dir(spark, "pseudonymized_application_log")
-    table.write.mode("overwrite").parquet(out_dir)
+    table.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

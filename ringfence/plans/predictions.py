@@ -90,7 +90,7 @@ def evaluation_summary(spark: SparkSession, folder: str, cutoff: str = TRAIN_CUT
     early = F.col("scored_at") < utc_instant(cutoff)
     record = ev.evaluation_record(df.where(early), df.where(~early))
     out_dir = out_dir or new_output_dir(spark, "evaluation_summary")
-    record.coalesce(1).write.mode("overwrite").json(f"{out_dir}/evaluation")
+    record.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/evaluation")
     return spark.read.schema(record.schema).json(f"{out_dir}/evaluation")
 
 
@@ -122,4 +122,4 @@ def score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def write_json_record(spark: SparkSession, record: dict, path: str) -> None:
     """Write one small record as a one-line JSON dataset."""
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)

@@ -45,10 +45,10 @@ def validate_scoring_requests(spark: SparkSession, folder: str,
     out_dir = out_dir or new_output_dir(spark, "validated_scoring_requests")
     checked.where("is_valid").select("request_id", "received_at", "source",
                                      *[r.name for r in REQUEST_FIELDS]) \
-        .write.mode("overwrite").parquet(f"{out_dir}/valid")
+        .write.mode("errorifexists").parquet(f"{out_dir}/valid")
     checked.where("not is_valid").select("request_id", "received_at", "source", "payload",
                                          "errors") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return checked.select("request_id", "is_valid", "errors")
 
 

@@ -121,7 +121,7 @@ def batch_score_applications(spark: SparkSession, folder: str, out_dir: str | No
     model = FraudModel.load(spark, model_path)
     scored = with_bands(model.score(df, [KEY]))
     out_dir = out_dir or new_output_dir(spark, "scored_applications")
-    scored.select(KEY, "probability", "fraud_score", "risk_level").write.mode("overwrite") \
+    scored.select(KEY, "probability", "fraud_score", "risk_level").write.mode("errorifexists") \
         .parquet(out_dir)
     return spark.read.parquet(out_dir)
 

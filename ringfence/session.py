@@ -79,5 +79,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of the job ``name``; nothing else writes there."""
+    """A fresh folder for one run of the job ``name``; nothing else writes there.
+
+    Jobs write their outputs with Spark's error-if-exists mode, so an output
+    path passed by a caller is never replaced; only folders a job manages
+    itself (snapshot versions, per-batch stream folders, running totals) are
+    rewritten.
+    """
     return f"{work_root(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
