@@ -21,6 +21,9 @@ from ringfence.schema import FULL_SPEC, LABEL, LEAK_FREE_SPEC, TRAIN_CUTOFF, Fea
 from ringfence.session import ensure_checkpoint_dir, new_output_dir
 
 KEY = "application_id"
+# Checkpointed tables of this session (feature table, split), by input folder: they
+# are read back from the checkpoint folder, so reusing them never recomputes.
+_TABLES: dict[tuple, DataFrame] = {}
 # Share of the training rows held back to stop boosting once the validation
 # loss stops improving.
 STOPPING_SHARE = 0.15
@@ -29,12 +32,16 @@ STOPPING_SHARE = 0.15
 def features(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated extract with every derived feature.
 
-    The table is checkpointed into the session's checkpoint folder: model
-    fitting scans it many times, and the checkpoint cuts its lineage so that
-    neither the plans nor a lost executor's recomputation grow with it.
+    The table is checkpointed into the session's checkpoint folder, once per
+    session and folder: model fitting scans it many times, and the checkpoint
+    cuts its lineage so that neither the plans nor a lost executor's
+    recomputation grow with it.
     """
-    ensure_checkpoint_dir(spark)
-    return feature_table(applications(spark, folder)).checkpoint(eager=True)
+    key = (id(spark), "features", folder)
+    if key not in _TABLES:
+        ensure_checkpoint_dir(spark)
+        _TABLES[key] = feature_table(applications(spark, folder)).checkpoint(eager=True)
+    return _TABLES[key]
 
 
 def seeded_shuffle(spark: SparkSession, folder: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
@@ -127,9 +134,13 @@ def batch_score_applications(spark: SparkSession, folder: str, out_dir: str | No
 
 
 def split_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table with its stratified ``split`` column, checkpointed."""
-    df = features(spark, folder)
-    return sampling.stratified_split(df, KEY, LABEL).checkpoint(eager=True)
+    """The feature table with its stratified ``split`` column, checkpointed once per
+    session and folder."""
+    key = (id(spark), "split", folder)
+    if key not in _TABLES:
+        _TABLES[key] = sampling.stratified_split(features(spark, folder), KEY, LABEL) \
+            .checkpoint(eager=True)
+    return _TABLES[key]
 
 
 def risk_band_outcomes(spark: SparkSession, folder: str) -> DataFrame:
