@@ -75,7 +75,7 @@ def patience_rule(curve: list[tuple], patience: int = PATIENCE, max_rounds: int
 
 
 def early_stopped_fit(train: DataFrame, validation: DataFrame, spec: FeatureSpec,
-                      params: BoostingParams = BoostingParams(), first_chunk: int = 64):
+                      params: BoostingParams = BoostingParams(), first_chunk: int = 160):
     """Fit, compute the curve, grow the forest while the rule cannot decide, then refit
     with the trees up to the best round.  Returns (model, curve rows, best round)."""
     trees = min(first_chunk, params.max_trees)
