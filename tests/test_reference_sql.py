@@ -98,3 +98,17 @@ def test_merging_load_by_load_equals_merging_at_once(spark, odd):
         source.where("loaded_at < timestamp'2026-02-01 00:00:00'")), "application_id", "loaded_at")
     assert again.count() == upsert.current(spark, table).count()
     assert upsert.last_commit(spark, table)[0] == version
+
+
+def test_feature_table_columns_equal_the_single_feature_jobs(spark, odd):
+    import tempfile
+    table = extract.build_feature_table(spark, odd, out_dir=f"{tempfile.mkdtemp()}/features")
+    assert table.count() == table.select("application_id").distinct().count()
+    con = duckdb_views(odd)
+    for name, columns in [("cluster_stats", ["cluster_size", "cluster_fraud_ratio"]),
+                          ("age_income_zscore", ["age_income_zscore"]),
+                          ("region_income_zscore", ["region_income_zscore"]),
+                          ("velocity_score", ["application_velocity_score"]),
+                          ("anomaly_score", ["anomaly_score"]),
+                          ("calendar_flags", ["night_application_flag", "weekend_flag"])]:
+        assert_same_rows(table.select("application_id", *columns), con, reference_sql(name))
