@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.llm.language_id import identify_languages, learn_languages
+from ringfence.llm.main_text import extract_main_text
 from ringfence.llm.packing import pack_documents
 from ringfence.llm.token_codec import decode_documents, encode_documents
 from ringfence.sources.tables import read_table
@@ -35,3 +37,17 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    found = identify_languages(docs, learn_languages(docs.where(part != 2)))
+    return found.select("doc_id", (part == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
