@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ringfence.llm.language_id import identify_languages, learn_languages
 from ringfence.llm.main_text import extract_main_text
 from ringfence.llm.packing import pack_documents
+from ringfence.llm.quality_model import learn_quality, score_quality
 from ringfence.llm.token_codec import decode_documents, encode_documents
 from ringfence.sources.tables import read_table
 
@@ -51,3 +52,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_table(spark, folder, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four fifths of them."""
+    docs, part = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    labels = read_table(spark, folder, "labels").where(part != 0).select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(docs, learn_quality(docs, labels))
+    return scored.select("doc_id", (part == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
