@@ -8,18 +8,19 @@ more typical of the whole corpus than of trusted documents.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
-_SPACE = r"[\x20\x09-\x0D]+"
+_SPACE = " \t\n\v\f\r"
 
 
 def split_words(text: Column) -> Column:
     """The words of a text between ASCII white space; none for a null text."""
-    found = F.split(F.regexp_replace(F.coalesce(text, F.lit("")), rf"^{_SPACE}|{_SPACE}\z", ""), _SPACE)
-    return F.filter(found, lambda word: word != "")
+    inner = F.btrim(text, F.lit(_SPACE))
+    return F.when(inner != "", F.split(inner, f"[{_SPACE}]+")).otherwise(F.array().cast("array<string>"))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -50,16 +51,21 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def bucket_weights(docs: DataFrame, trusted: Column, smoothing: float = 100.0) -> list[float]:
-    """Log ratio of each bucket's share in ``trusted`` documents to its share in all of ``docs``."""
+def bucket_weights(docs: DataFrame, trusted: Column, smoothing: float = 5.0) -> list[float]:
+    """Log ratio of each bucket's share in ``trusted`` documents to its share in all of ``docs``.
+
+    Every document is counted.  ``smoothing`` words of the whole corpus are added
+    per bucket, so that rare buckets weigh little.
+    """
     words = docs.select(trusted.alias("trusted"), split_words(F.col("text").cast("string")).alias("words"))
-    buckets = words.select("trusted", F.explode(F.flatten(F.transform("words", lambda word, i: F.array(
-        _bucket(word), _bucket(word, F.get(F.col("words"), i + 1)))))).alias("bucket"))
+    # One row per word and one per pair; a pair's number stands above a word's in one integer.
+    pairs = words.select("trusted", F.explode(F.transform("words", lambda word, i: _bucket(word) + BUCKETS * _bucket(
+        word, F.get(F.col("words"), i + 1)))).alias("both"))
+    buckets = pairs.select("trusted", F.explode(F.array(F.col("both") % BUCKETS, F.shiftright("both", 14))).alias("bucket"))
     counts = buckets.groupBy("bucket").agg(
         F.sum(F.when(F.col("trusted"), 1).otherwise(0)).alias("target"), F.count("*").alias("raw")).toPandas()
     target, raw = [counts.set_index("bucket")[c].reindex(range(BUCKETS), fill_value=0).to_numpy(dtype=float)
                    for c in ("target", "raw")]
-    import numpy as np
     prior = (raw + 1) / (raw + 1).sum()
     target_share = (target + smoothing * BUCKETS * prior) / (target.sum() + smoothing * BUCKETS)
     return np.log(target_share / prior).tolist()
@@ -71,7 +77,7 @@ def apply_quality_rules(docs: DataFrame, weights: list[float], threshold: float)
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
     words = F.col("words")
     total = F.aggregate(F.transform(words, lambda word, i: F.get(table, _bucket(word)) + F.get(
-        table, _bucket(word, F.get(words, i + 1)))), F.lit(0.0), lambda a, b: a + b)
+        table, _bucket(word, F.get(words, i + 1)))), F.lit(0.0), lambda sum_, weight: sum_ + weight)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     ratio = total / (2 * F.greatest("n_words", F.lit(1)))
     return measured.select(

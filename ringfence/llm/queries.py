@@ -15,6 +15,7 @@ from ringfence.llm.language_id import identify_languages, learn_languages
 from ringfence.llm.main_text import extract_main_text
 from ringfence.llm.packing import pack_documents
 from ringfence.llm.quality_model import learn_quality, score_quality
+from ringfence.llm.quality_rules import apply_quality_rules, bucket_weights
 from ringfence.llm.token_codec import decode_documents, encode_documents
 from ringfence.sources.tables import read_table
 
@@ -61,3 +62,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_quality(docs, learn_quality(docs, labels))
     return scored.select("doc_id", (part == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+#: Documents whose words are less typical of trusted text than this are rejected.
+RULES_THRESHOLD = -0.047
+
+
+def rule_checked(docs: DataFrame, labels: DataFrame, max_trusted: int = 50_000) -> DataFrame:
+    """The quality rules on ``docs``; documents labelled good are the trusted ones.
+
+    At most ``max_trusted`` of them, chosen by a hash of the id, are looked up.
+    """
+    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    marked = docs.select("doc_id", "text").join(F.broadcast(good.withColumn("good", F.lit(True))), "doc_id", "left")
+    return apply_quality_rules(docs, bucket_weights(marked, F.coalesce("good", F.lit(False))), RULES_THRESHOLD)
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of every document and whether the quality rules keep it."""
+    return rule_checked(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
