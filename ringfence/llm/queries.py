@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ringfence.llm.language_id import identify_languages, learn_languages
 from ringfence.llm.main_text import extract_main_text
+from ringfence.llm.near_texts import near_texts
 from ringfence.llm.packing import pack_documents
 from ringfence.llm.quality_model import learn_quality, score_quality
 from ringfence.llm.quality_rules import apply_quality_rules, bucket_weights
@@ -81,3 +82,8 @@ def rule_checked(docs: DataFrame, labels: DataFrame, max_trusted: int = 50_000)
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The measures of every document and whether the quality rules keep it."""
     return rule_checked(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return near_texts(read_table(spark, folder, "documents"))
