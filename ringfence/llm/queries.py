@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ringfence.llm.language_id import identify_languages, learn_languages
 from ringfence.llm.main_text import extract_main_text
 from ringfence.llm.near_texts import near_texts
+from ringfence.llm.near_vectors import near_vectors
 from ringfence.llm.packing import pack_documents
 from ringfence.llm.quality_model import learn_quality, score_quality
 from ringfence.llm.quality_rules import apply_quality_rules, bucket_weights
@@ -87,3 +88,8 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return near_texts(read_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near copies, and whether it stands for its group."""
+    return near_vectors(read_table(spark, folder, "embeddings"))
