@@ -89,8 +89,11 @@ def near_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall:
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def ngram_sets(texts: list[str], words: int) -> list[np.ndarray]:
-    """The sorted distinct hashes of each text's word n-grams."""
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in lower case, and the place of each text's first word.
+
+    One more place closes the last text.  Words lie between ASCII white space.
+    """
     data = [b" " + text.lower().encode("utf-8", "surrogatepass") for text in texts]
     codes = np.frombuffer(b"".join(data) + b" ", dtype=np.uint8)
     inside = codes > 32
@@ -99,9 +102,13 @@ def ngram_sets(texts: list[str], words: int) -> list[np.ndarray]:
     # A word's hash: the sum of its bytes' values times powers of an odd number, moved to power 0.
     powers, back = _powers(len(codes))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_byte_values()[codes] * powers[:len(codes)], dtype=np.uint64)])
-    hashes = _mixed((sums[end] - sums[begin]) * back[begin])
     starts = np.concatenate([[0], np.cumsum([len(d) for d in data])])
-    first = np.searchsorted(begin, starts)
+    return _mixed((sums[end] - sums[begin]) * back[begin]), np.searchsorted(begin, starts)
+
+
+def ngram_sets(texts: list[str], words: int) -> list[np.ndarray]:
+    """The sorted distinct hashes of each text's word n-grams; a shorter text has one."""
+    hashes, first = word_hashes(texts)
     grams = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
     for k in range(words):
         grams = grams * _BASE + hashes[k:k + len(grams)]
@@ -111,7 +118,7 @@ def ngram_sets(texts: list[str], words: int) -> list[np.ndarray]:
         if b - a >= words:
             out.append(np.unique(grams[a:b - words + 1]))
         else:
-            out.append(_mixed(np.cumsum(hashes[a:b] * powers[1:b - a + 1], dtype=np.uint64)[-1:]))
+            out.append(_mixed(np.cumsum(hashes[a:b] * _powers(words + 1)[0][1:b - a + 1], dtype=np.uint64)[-1:]))
     return out
 
 

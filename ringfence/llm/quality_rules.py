@@ -8,6 +8,8 @@ more typical of the whole corpus than of trusted documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ def split_words(text: Column) -> Column:
     return F.when(inner != "", F.split(inner, f"[{_SPACE}]+")).otherwise(F.array().cast("array<string>"))
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with its words and what the rules of one text need.
+def text_measures(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of ``docs``, which has a text, with its words and what the rules of one text need.
 
     ``word_chars`` are code points in words, ``n_symbols`` signs such as # or |,
     ``n_dup_lines`` lines with a word that equal an earlier line, and
@@ -32,13 +34,14 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    measured = docs.select("doc_id", split_words(text).alias("words"), lines.alias("lines"),
+    kept = F.struct(*keep).alias("kept_columns")
+    measured = docs.select(kept, split_words(text).alias("words"), lines.alias("lines"),
                            F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"))
     words, n = F.col("words"), F.size("words")
     triples = F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.struct(
         F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))))
     sorted_triples = measured.select(
-        "doc_id", "words", n.cast("long").alias("n_words"),
+        "kept_columns", "words", n.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.sort_array(triples).alias("triples"))
@@ -47,7 +50,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         (F.get(triples, i - 1)["hash"] == t["hash"]) | (F.get(triples, i + 1)["hash"] == t["hash"]), F.lit(False)))
     covered = F.flatten(F.transform(repeated, lambda t: F.array(t["at"], t["at"] + 1, t["at"] + 2)))
     return sorted_triples.select(
-        "doc_id", "words", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "kept_columns", "words", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
@@ -71,9 +74,14 @@ def bucket_weights(docs: DataFrame, trusted: Column, smoothing: float = 5.0) ->
     return np.log(target_share / prior).tolist()
 
 
-def apply_quality_rules(docs: DataFrame, weights: list[float], threshold: float) -> DataFrame:
-    """The measures of every document of ``docs`` (doc_id, text) and whether it is kept."""
-    measured = text_measures(docs)
+def apply_quality_rules(docs: DataFrame, weights: list[float], threshold: float,
+                        keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The measures of every document of ``docs`` (doc_id, text) and whether it is ``kept``, one row per row.
+
+    A null text counts as empty and is rejected, as is any text of fewer than 50
+    words.  The columns ``keep`` of ``docs`` come along in ``kept_columns``.
+    """
+    measured = text_measures(docs, keep)
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
     words = F.col("words")
     total = F.aggregate(F.transform(words, lambda word, i: F.get(table, _bucket(word)) + F.get(
@@ -81,7 +89,7 @@ def apply_quality_rules(docs: DataFrame, weights: list[float], threshold: float)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     ratio = total / (2 * F.greatest("n_words", F.lit(1)))
     return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "kept_columns", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), ratio.alias("log_ratio")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
 

@@ -7,15 +7,18 @@ tokenizers are looked up in the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.llm.language_id import identify_languages, learn_languages
+from ringfence.llm.language_model import backoff_scores
 from ringfence.llm.main_text import extract_main_text
 from ringfence.llm.near_texts import near_texts
 from ringfence.llm.near_vectors import near_vectors
 from ringfence.llm.packing import pack_documents
+from ringfence.llm.personal_data import KINDS, find_spans, learn_spans
 from ringfence.llm.quality_model import learn_quality, score_quality
 from ringfence.llm.quality_rules import apply_quality_rules, bucket_weights
 from ringfence.llm.token_codec import decode_documents, encode_documents
@@ -70,19 +73,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 RULES_THRESHOLD = -0.047
 
 
-def rule_checked(docs: DataFrame, labels: DataFrame, max_trusted: int = 50_000) -> DataFrame:
+def rule_checked(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",),
+                 max_trusted: int = 50_000) -> DataFrame:
     """The quality rules on ``docs``; documents labelled good are the trusted ones.
 
     At most ``max_trusted`` of them, chosen by a hash of the id, are looked up.
     """
     good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     marked = docs.select("doc_id", "text").join(F.broadcast(good.withColumn("good", F.lit(True))), "doc_id", "left")
-    return apply_quality_rules(docs, bucket_weights(marked, F.coalesce("good", F.lit(False))), RULES_THRESHOLD)
+    return apply_quality_rules(docs, bucket_weights(marked, F.coalesce("good", F.lit(False))), RULES_THRESHOLD, keep)
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The measures of every document and whether the quality rules keep it."""
-    return rule_checked(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    checked = rule_checked(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return checked.select("kept_columns.doc_id", *[c for c in checked.columns if c != "kept_columns"])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +98,25 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near copies, and whether it stands for its group."""
     return near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = read_table(spark, folder, "documents")
+    found = find_spans(docs, learn_spans(docs))
+
+    def joined(spans: Column) -> Column:
+        names = F.array(*map(F.lit, KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strict", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(kind) for kind in KINDS],
+                        F.sha2(joined(F.col("strict")).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.array_sort(F.concat("strict", "added"))).alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under word pairs counted over all of them."""
+    return backoff_scores(read_table(spark, folder, "documents"))
