@@ -88,10 +88,13 @@ def apply_quality_rules(docs: DataFrame, weights: list[float], threshold: float,
         table, _bucket(word, F.get(words, i + 1)))), F.lit(0.0), lambda sum_, weight: sum_ + weight)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     ratio = total / (2 * F.greatest("n_words", F.lit(1)))
-    return measured.select(
+    judged = measured.select(
         "kept_columns", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), ratio.alias("log_ratio")).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
+        failed.alias("base_failed"), ratio.alias("log_ratio"))
+    # Filters on the result stay above a generator.  Moved down, they would repeat the
+    # expressions of the measures, and those within lambdas for each word.
+    return judged.select(F.inline(F.array(F.struct(
+        *judged.columns, (~F.col("base_failed") & (F.col("log_ratio") >= threshold)).alias("kept")))))
 
 
 def _bucket(*words: Column) -> Column:
