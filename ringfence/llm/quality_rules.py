@@ -54,7 +54,7 @@ def text_measures(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFra
         F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def bucket_weights(docs: DataFrame, trusted: Column, smoothing: float = 5.0) -> list[float]:
+def bucket_weights(docs: DataFrame, trusted: Column, smoothing: float = 20.0) -> list[float]:
     """Log ratio of each bucket's share in ``trusted`` documents to its share in all of ``docs``.
 
     Every document is counted.  ``smoothing`` words of the whole corpus are added
