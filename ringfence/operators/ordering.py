@@ -69,16 +69,11 @@ def quantile_bucketizer(df: DataFrame, column: str, buckets: int = 1000,
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.approxQuantile(column, probs, relative_error) if buckets > 1 else []
-    splits = [float("-inf")] + sorted({b for b in bounds if b == b}) + [float("inf")]
+    # Without rows there are no bounds; any one keeps the bucketizer valid.
+    splits = [float("-inf")] + (sorted({b for b in bounds if b == b}) or [0.0]) + [float("inf")]
     return Bucketizer(splits=splits, inputCol=column, outputCol=_BUCKET, handleInvalid="keep")
 
 
-def quantile_bucket_column(df: DataFrame, column: str, buckets: int = 1000) -> DataFrame:
-    """``df`` with ``_rf_qbucket``: the quantile bucket of ``column``."""
-    bucketizer = quantile_bucketizer(df, column, buckets).setOutputCol("_rf_qbucket")
-    return bucketizer.transform(df)
-
-
 def dense_index(df: DataFrame, order: Sequence[Column], hash_hex: Column,
                 keys: Sequence[str] = (), name: str = "row_index", digits: int = 3) -> DataFrame:
     """0-based position of each row in ``order`` (per key), via hash-prefix buckets.

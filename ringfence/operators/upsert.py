@@ -15,8 +15,6 @@ many loads go into one run, and merging a load twice changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,16 +51,19 @@ def merge_pending_loads(source: DataFrame, table: str, key: str = "application_i
     Returns the number of loads merged (0 when the table is up to date).
     """
     spark = source.sparkSession
-    version, last_load = last_commit(spark, table)
+    version, _ = last_commit(spark, table)
     staged = source.withColumn("load_date", utc_date(loaded))
-    pending = staged if last_load is None else staged.where(
-        F.col("load_date") > F.lit(dt.date.fromisoformat(last_load)))
+    previous = current(spark, table)
+    # A row is pending unless the table holds its key as new or newer; so parts of a
+    # load day that arrive after it was committed are merged too.
+    pending = staged if previous is None else staged.join(
+        previous.select(key, F.col(loaded).alias("_rf_merged")), key, "left").where(
+        F.col("_rf_merged").isNull() | (F.col(loaded) > F.col("_rf_merged"))).drop("_rf_merged")
     dates = sorted(r["load_date"] for r in pending.select("load_date").distinct().collect())
     if not dates:
         return 0
     chosen = dates[:max_loads] if max_loads else dates
     incoming = pending.where(F.col("load_date") <= F.lit(chosen[-1]))
-    previous = current(spark, table)
     rows = incoming if previous is None else previous.unionByName(incoming)
     merged = merge_latest(rows, key, loaded)
     merged.write.mode("overwrite").parquet(f"{table}/snapshots/v={version + 1}")
