@@ -72,7 +72,7 @@ def _host():
 
 
 def unimportant_branches(pages: DataFrame, min_pages: int, threshold: float) -> DataFrame:
-    """The (host, branch) pairs whose importance is below ``threshold``.
+    """The (host, branch) pairs whose importance is below ``threshold``, outside marked articles.
 
     The importance is the mean of two entropies, measured over the pages that
     have the branch: of its texts (1 if none repeats, 0 if all are the same) and
@@ -99,7 +99,8 @@ def unimportant_branches(pages: DataFrame, min_pages: int, threshold: float) ->
     most = F.log(F.col("pages"))
     content = 1 - F.col("repeated") / F.col("texts") / most
     layout = (F.log("layouts") - F.col("alike") / F.col("layouts")) / most
-    return nodes.where((F.col("pages") >= min_pages) & ((content + layout) / 2 < threshold)).select("host", "branch")
+    judged = (F.col("pages") >= min_pages) & ~F.col("branch").rlike("/(article|main)[./]")
+    return nodes.where(judged & ((content + layout) / 2 < threshold)).select("host", "branch")
 
 
 def _page_features(page: str) -> set[tuple[str, int, int]]:
