@@ -7,6 +7,8 @@ with preprocessing fitted on the training rows only.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,10 +82,12 @@ def _memo(spark: SparkSession, key: tuple, fit) -> FraudModel:
 def fit_time_split(df: DataFrame, spec: FeatureSpec = FULL_SPEC,
                    params: BoostingParams = BoostingParams(),
                    cutoff: str = TRAIN_CUTOFF) -> FraudModel:
-    """Boosted trees on applications before ``cutoff``; a hashed 15% of them only
-    decides when to stop adding trees."""
-    fit_rows, stop_rows = _stopping_split(training_window(df, cutoff))
-    return fit_boosted_trees(fit_rows, spec, params, validation=stop_rows)
+    """Boosted trees on all applications before ``cutoff``.  A first fit with a hashed
+    15% of them held back decides only how many trees there are."""
+    window = training_window(df, cutoff)
+    fit_rows, stop_rows = _stopping_split(window)
+    trial = fit_boosted_trees(fit_rows, spec, params, validation=stop_rows)
+    return fit_boosted_trees(window, spec, replace(params, max_trees=trial.metadata["n_trees"]))
 
 
 def time_split_model(spark: SparkSession, folder: str, spec: FeatureSpec = FULL_SPEC,
