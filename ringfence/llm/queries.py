@@ -70,7 +70,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 #: Documents whose words are less typical of trusted text than this are rejected.
-RULES_THRESHOLD = -0.042
+RULES_THRESHOLD = -0.05
 
 
 def rule_checked(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",),
