@@ -8,10 +8,10 @@ Every counter is computed so that no task ever holds all events of one key:
   24-hour look-back never reaches further than the previous bucket, so the
   counts are exact while a key that holds a third of the log is still spread
   over one task per day.
-* Running counts in (ts, id) order (``running_count``, ``prior_counts``,
-  ``distinct_so_far``) use the bucketed prefix sums of ``ordering``: day
-  totals per key are small, their prefix is taken on that small table, and
-  the row-level window runs within (key, day).
+* Running counts in (ts, id) order (``running_count``, ``distinct_so_far``,
+  ``known_before``) use the bucketed prefix sums of ``ordering``: a key has at
+  most one total per minute, the prefix is taken on those totals, and the
+  row-level window runs within (key, minute).
 
 Rows with a null key get null counters and are never matched to each other.
 """
@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from ringfence.operators.ordering import running_totals
 
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _day_bucket(ts: str) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY)).cast("long")
+def _minute_bucket(ts: str) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_MINUTE)).cast("long")
 
 
 def trailing_counts(df: DataFrame, key: str, ts: str,
@@ -71,7 +72,7 @@ def running_count(df: DataFrame, key: str, ts: str, tiebreak: str, name: str,
     """
     values = dict(values or {name: F.lit(1)})
     keyed = df.where(F.col(key).isNotNull())
-    ranked = running_totals(keyed, [key], [F.col(ts), F.col(tiebreak)], _day_bucket(ts),
+    ranked = running_totals(keyed, [key], [F.col(ts), F.col(tiebreak)], _minute_bucket(ts),
                             values, inclusive=inclusive)
     ranked = ranked.select(*df.columns, *[F.col(n).cast("long").alias(n) for n in values])
     unkeyed = df.where(F.col(key).isNull()).select(
@@ -101,3 +102,34 @@ def distinct_so_far(df: DataFrame, key: str, member: str, ts: str, tiebreak: str
     # greatest() skips nulls, so a null key's null count is kept explicitly.
     others = F.when(F.col(name).isNotNull(), F.greatest(F.col(name) - seen_self, F.lit(0)))
     return out.withColumn(name, others.cast("long")).drop("_rf_new")
+
+
+def known_before(df: DataFrame, row_id: str, at: str, known_at: str, label: str,
+                 keys: Mapping[str, str]) -> DataFrame:
+    """Per row, how many other rows with the same key were known before it came in.
+
+    A row comes in at ``at`` and is known from ``known_at``; only rows known
+    strictly earlier count.  ``keys`` maps a name to a key column; each gives
+    ``<name>_known`` and, for the rows with ``label`` 1, ``<name>_known_fraud``.
+    A null key has no others.  All keys share one running total over the moments
+    at which rows come in or become known.
+    """
+    own = (F.col(known_at) < F.col(at)).cast("long")
+    fraud = (F.col(label) == 1).cast("long")
+    keyed = df.select(row_id, at, known_at, own.alias("own"), fraud.alias("fraud"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(c).alias("key")) for name, c in keys.items()])).alias("k")).select(
+        "*", "k.name", F.col("k.key").alias("key"))
+    asked = keyed.select(row_id, "name", "key", F.col(at).alias("moment"), "own", "fraud", F.lit(0).alias("known"))
+    known = keyed.select(row_id, "name", "key", F.col(known_at).alias("moment"), "own", "fraud", F.lit(1).alias("known"))
+    # At the same instant, rows that come in are placed before those that become known.
+    totals = running_totals(
+        asked.unionByName(known).where("key is not null"), ["name", "key"], [F.col("moment"), F.col("known")],
+        _minute_bucket("moment"), {"rows": F.col("known"), "frauds": F.col("known") * F.col("fraud")}).where("known = 0")
+
+    def others(name: str, total: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("name") == name, total)), F.lit(0)).cast("long")
+
+    counts = totals.groupBy(row_id).agg(*[c for name in keys for c in (
+        others(name, F.col("rows") - F.col("own")).alias(f"{name}_known"),
+        others(name, F.col("frauds") - F.col("own") * F.col("fraud")).alias(f"{name}_known_fraud"))])
+    return df.select(row_id).join(counts, row_id, "left").na.fill(0)

@@ -78,3 +78,30 @@ def probability_quantiles(df: DataFrame, group_cols: Sequence[str],
     agg = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     names = [f"q{int(round(x * 100))}" for x in quantiles]
     return agg.select(*group_cols, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def population_stability(served: DataFrame, expected: DataFrame, key: str, period: str,
+                         least_share: float = 0.0001) -> DataFrame:
+    """How far the fraud scores of each ``key`` and ``period`` have moved from the expected ones.
+
+    Both tables hold a ``fraud_score``.  ``psi`` sums, over the score buckets,
+    the difference of the shares times the logarithm of their ratio; a share below
+    ``least_share`` is raised to it.  It is null for a key without expected scores.
+    """
+    buckets = range(len(SCORE_BUCKETS))
+
+    def counted(df: DataFrame, keys: list[str], total: str, prefix: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count("*").alias(total), *[
+            F.count_if(F.col("fraud_score").between(low, high)).alias(f"{prefix}{i}")
+            for i, (_, low, high) in enumerate(SCORE_BUCKETS)])
+
+    both = counted(served, [key, period], "predictions", "a").join(
+        counted(expected, [key], "training_rows", "b"), key, "left")
+
+    def share(count: str, total: str):
+        return F.greatest(F.col(count) / F.col(total), F.lit(least_share))
+
+    moved = [(share(f"a{i}", "predictions"), share(f"b{i}", "training_rows")) for i in buckets]
+    psi = sum(((a - b) * F.log(a / b) for a, b in moved), F.lit(0.0))
+    return both.select(key, period, "predictions", F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
+                       F.when(F.col("training_rows") > 0, psi).alias("psi"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ringfence.operators.joins import lookup_join
 from ringfence.operators.ordering import running_totals
+from ringfence.session import ensure_checkpoint_dir
 
 UNSEEN_CODE = -1
 
@@ -45,24 +46,21 @@ def apply_scaler(df: DataFrame, scaler: DataFrame, columns: Sequence[str]) -> Da
     return joined.withColumns(scaled).drop(*scaler.columns)
 
 
-def _byte_prefix(value: str, n: int = 2):
-    """Hex of the first ``n`` UTF-8 bytes: its string order follows code-point order."""
-    return F.hex(F.substring(F.encode(F.col(value), "UTF-8"), 1, n))
-
-
 def fit_vocabulary(fit_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows (column, value, code): each distinct non-null value's 0-based position among
     the column's values sorted by code point.
 
-    Positions come from running totals within byte-prefix buckets, so a large
-    vocabulary is never ranked in one task.
+    Positions come from running totals within ranges of about equal size, so a
+    large vocabulary is never ranked in one task, whatever its values begin with.
     """
+    ensure_checkpoint_dir(fit_rows.sparkSession)
     stacked = fit_rows.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("_e")).select("_e.column", "_e.value")
     distinct = stacked.where(F.col("value").isNotNull()).distinct()
-    ranked = running_totals(distinct, ["column"], [F.col("value")], _byte_prefix("value"),
-                            {"code": F.lit(1)}, inclusive=False)
+    # Ranges are drawn from a sample, so they are written once and not computed again.
+    ranged = distinct.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id()).checkpoint()
+    ranked = running_totals(ranged, ["column"], [F.col("value")], F.col("range"), {"code": F.lit(1)}, inclusive=False)
     return ranked.select("column", "value", F.col("code").cast("int").alias("code"))
 
 

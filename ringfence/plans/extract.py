@@ -3,6 +3,8 @@ feature selection and preprocessing, validation, de-duplication and export."""
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from ringfence.functions.rounding import round_half_even
 from ringfence.functions.timeutil import utc_instant
 from ringfence.operators import features as fe
 from ringfence.operators import validation
+from ringfence.operators.counters import known_before
 from ringfence.operators.preprocessing import Preprocessor, apply_scaler, apply_vocabulary, \
     fit_scaler, fit_vocabulary
 from ringfence.schema import (CATEGORICAL_FEATURES, EXTRACT_COLUMN_NAMES, EXTRACT_RULES,
                               EXTRACT_SCHEMA, FEATURE_TABLE_COLUMNS, FEATURES, LABEL,
                               NUMERIC_FEATURES, TRAIN_CUTOFF)
 from ringfence.session import new_output_dir
-from ringfence.sources.tables import read_distinct, read_table
+from ringfence.sources.tables import distinct_rows, read_distinct, read_table
 
 TABLE = "loan_applications"
 
@@ -32,6 +35,14 @@ def training_window(df: DataFrame, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     return df.where(F.col("submitted_at") < utc_instant(cutoff))
 
 
+def training_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The training window, one row per application_id.
+
+    The date decides first, in the scan, so that later applications are not shuffled.
+    """
+    return distinct_rows(training_window(read_table(spark, folder, TABLE)), "application_id")
+
+
 def present_numeric(df: DataFrame) -> list[str]:
     return [c for c in NUMERIC_FEATURES if c in df.columns]
 
@@ -83,6 +94,14 @@ def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
     return fe.anomaly_score(fe.cluster_stats(df)).select("application_id", "anomaly_score")
 
 
+def known_fraud_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications and frauds already known on each application's applicant, device and
+    address when it was submitted.  A label is known once its row is loaded, so these
+    features never see the label that they help to predict."""
+    return known_before(applications(spark, folder), "application_id", "submitted_at", "loaded_at", LABEL, {
+        "applicant": "iin_hash", "device": "device_id_hash", "ip": "ip_address_hash"})
+
+
 def feature_table(df: DataFrame) -> DataFrame:
     """The 43 columns of the labelled feature table, after application_id and submitted_at.
 
@@ -138,7 +157,7 @@ def class_weight_row(train: DataFrame) -> DataFrame:
 
 
 def class_weight(spark: SparkSession, folder: str) -> DataFrame:
-    return class_weight_row(training_window(applications(spark, folder)))
+    return class_weight_row(training_applications(spark, folder))
 
 
 # ---- feature selection and preprocessing ----------------------------------
@@ -165,14 +184,14 @@ def align_features(spark: SparkSession, folder: str) -> DataFrame:
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     df = applications(spark, folder)
     numeric = present_numeric(df)
-    scaler = fit_scaler(training_window(df), numeric)
+    scaler = fit_scaler(training_applications(spark, folder), numeric)
     return apply_scaler(df.select("application_id", *numeric), scaler, numeric)
 
 
 def ordinal_encode(spark: SparkSession, folder: str) -> DataFrame:
     df = applications(spark, folder)
     cats = present_categorical(df)
-    vocab = fit_vocabulary(training_window(df), cats)
+    vocab = fit_vocabulary(training_applications(spark, folder), cats)
     return apply_vocabulary(df.select("application_id", *cats), vocab, cats) \
         .select("application_id", *cats)
 
@@ -181,7 +200,7 @@ def preprocess_features(spark: SparkSession, folder: str, out_dir: str | None =
     """Fit on the training window, save the fitted preprocessor, encode every application."""
     df = applications(spark, folder)
     numeric, cats = present_numeric(df), present_categorical(df)
-    pre = Preprocessor.fit(training_window(df), numeric, cats)
+    pre = Preprocessor.fit(training_applications(spark, folder), numeric, cats)
     pre.save(out_dir or new_output_dir(spark, "preprocessor"))
     return pre.transform(df.select("application_id", *numeric, *cats)) \
         .select("application_id", "features")
@@ -240,20 +259,37 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, columns=EXTRACT_COLUMN_NAMES) -> None:
-    """Headed CSV in the fixed column order, no index column."""
-    df.select(*columns).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Headed CSV in the fixed column order, no index column.
+
+    Values may hold line breaks, so a file is read by one task; its rows are bounded.
+    """
+    df.select(*columns).write.mode("errorifexists").options(**CSV_OPTIONS) \
+        .option("maxRecordsPerFile", 500_000).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=EXTRACT_SCHEMA) -> DataFrame:
     """Read headed CSV, binding columns by header name and casting to the declared schema.
 
     Every column is read as text first, so the header, not the position,
-    decides which declared column a value belongs to.
+    decides which declared column a value belongs to.  Files whose headers
+    differ in order are read apart, each by its own header.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false") \
-        .option("emptyValue", "").csv(path)
-    return raw.select(*[_from_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
-                        for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    lines = spark.read.text(path)
+    header = F.split(F.regexp_replace("value", '["\ufeff\r]', ""), ",")
+    found = lines.where(F.col("value").contains(names[0]) & F.col("value").contains(names[-1])).select(
+        header.alias("header"), F.col("_metadata.file_path").alias("file")).where(
+        F.size(F.array_except(F.array(*map(F.lit, names)), "header")) == 0)
+    groups = found.groupBy("header").agg(F.collect_set("file").alias("files")).collect()
+    if sum(len(g["files"]) for g in groups) != len(lines.inputFiles()):
+        raise ValueError(f"some files in {path} have no header with all columns")
+    parts = None
+    for group in groups:
+        raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("emptyValue", "").csv(
+            path if len(groups) == 1 else [unquote(file) for file in group["files"]])
+        part = raw.select(*[_from_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
 
 
 def _from_text(c, data_type):

@@ -113,6 +113,18 @@ def daily_inference_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return mon.inference_totals(scored, ["day"], with_distribution=True)
 
 
+def score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model version and day, how far the served scores have moved from those that the
+    version gave its training window."""
+    def scored(table: str) -> DataFrame:
+        rows = read_distinct(spark, folder, table).where(
+            F.col("model_version").isNotNull() & F.col("probability").isNotNull() & ~F.isnan("probability"))
+        return rows.withColumn("fraud_score", fraud_score("probability"))
+
+    served = scored("prediction_log").withColumn("day", utc_date("scored_at"))
+    return mon.population_stability(served, scored("training_scores"), "model_version", "day")
+
+
 def score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     df = served_predictions(spark, folder).where(
         F.col("probability").isNotNull() & F.col("model_version").isNotNull())

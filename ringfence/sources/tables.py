@@ -8,6 +8,7 @@ table's key are identical copies, and one copy per key is kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Key of each delivered table; rows equal in the key are copies of each other.
 TABLE_KEYS = {
@@ -15,6 +16,7 @@ TABLE_KEYS = {
     "application_log": "application_id",
     "scoring_requests": "request_id",
     "prediction_log": "prediction_id",
+    "training_scores": "score_id",
     "applicants": "applicant_id",
     "regions": "region",
     "email_domains": "domain",
@@ -31,6 +33,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> int | None:
+    """A number that changes when any file of the table is added, removed or rewritten."""
+    files = read_table(spark, folder, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.sum(F.xxhash64("*").cast("decimal(38)"))).first()[0]
+
+
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """One row per key.  Copies are identical, so any one of them is kept.
 

@@ -38,6 +38,8 @@ JOBS = [
     ("age_bucket", extract.age_bucket, ()),
     ("calendar_flags", extract.calendar_flags, ()),
     ("cluster_stats", extract.cluster_stats, ()),
+    ("known_fraud_links", extract.known_fraud_links, ()),
+    ("score_drift", predictions.score_drift, ()),
     ("age_income_zscore", extract.age_income_zscore, ()),
     ("region_income_zscore", extract.region_income_zscore, ()),
     ("velocity_score", extract.velocity_score, ()),
