@@ -14,6 +14,8 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,10 +76,22 @@ def patience_rule(curve: list[tuple], patience: int = PATIENCE, max_rounds: int
     return best, last, last + 1 < max_rounds
 
 
+def first_trees(model: FraudModel, count: int) -> FraudModel:
+    """The model as it was after its first ``count`` trees; nothing is fitted again."""
+    context = SparkContext._active_spark_context
+    ml, gateway = context._jvm.org.apache.spark.ml, context._gateway
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(context._jvm.double, count)
+    for i, (tree, weight) in enumerate(zip(model.model.trees[:count], model.model.treeWeights)):
+        trees[i], weights[i] = tree._java_obj, float(weight)
+    cut = GBTClassificationModel(ml.classification.GBTClassificationModel(model.model.uid, trees, weights))
+    return replace(model, model=cut, metadata=dict(model.metadata, n_trees=count))
+
+
 def early_stopped_fit(train: DataFrame, validation: DataFrame, spec: FeatureSpec,
                       params: BoostingParams = BoostingParams(), first_chunk: int = 160):
-    """Fit, compute the curve, grow the forest while the rule cannot decide, then refit
-    with the trees up to the best round.  Returns (model, curve rows, best round)."""
+    """Fit, compute the curve, grow the forest while the rule cannot decide, then keep
+    the trees up to the best round.  Returns (model, curve rows, best round)."""
     trees = min(first_chunk, params.max_trees)
     while True:
         model = fit_boosted_trees(train, spec, replace(params, max_trees=trees))
@@ -87,5 +101,4 @@ def early_stopped_fit(train: DataFrame, validation: DataFrame, spec: FeatureSpec
             break
         trees = min(params.max_trees, trees * 2)
     rows = [(r, t, v, r == best) for r, t, v in curve if r <= last]
-    final = fit_boosted_trees(train, spec, replace(params, max_trees=best + 1))
-    return final, rows, best
+    return first_trees(model, best + 1), rows, best

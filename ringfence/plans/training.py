@@ -18,13 +18,15 @@ from ringfence.operators import evaluation as ev
 from ringfence.operators import sampling
 from ringfence.operators.modeling import (BoostingParams, FraudModel, fit_boosted_trees,
                                           fit_neural, with_bands)
-from ringfence.plans.extract import applications, feature_table, training_window
+from ringfence.plans.extract import TABLE, applications, feature_table, training_window
+from ringfence.operators.stopping import early_stopped_fit
 from ringfence.schema import FULL_SPEC, LABEL, LEAK_FREE_SPEC, TRAIN_CUTOFF, FeatureSpec
 from ringfence.session import ensure_checkpoint_dir, new_output_dir
+from ringfence.sources.tables import table_version
 
 KEY = "application_id"
-# Checkpointed tables of this session (feature table, split), by input folder: they
-# are read back from the checkpoint folder, so reusing them never recomputes.
+# Checkpointed tables of this session (feature table, split), by input folder and the
+# state of its files: they are read back from the checkpoint folder, so reusing them never recomputes.
 _TABLES: dict[tuple, DataFrame] = {}
 # Share of the training rows held back to stop boosting once the validation
 # loss stops improving.
@@ -39,7 +41,7 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
     cuts its lineage so that neither the plans nor a lost executor's
     recomputation grow with it.
     """
-    key = (id(spark), "features", folder)
+    key = (id(spark), "features", folder, table_version(spark, folder, TABLE))
     if key not in _TABLES:
         ensure_checkpoint_dir(spark)
         _TABLES[key] = feature_table(applications(spark, folder)).checkpoint(eager=True)
@@ -67,13 +69,14 @@ def _stopping_split(train: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFr
     return train.where(~held), train.where(held)
 
 
-# Models fitted in this session, keyed by input folder and fit settings, so jobs
-# that need the same fit (scoring, round trips, reports) share it.
-_FITTED: dict[tuple, FraudModel] = {}
+# Models fitted in this session, keyed by input folder, the state of its files and fit
+# settings, so jobs that need the same fit (scoring, round trips, reports) share it.
+_FITTED: dict[tuple, object] = {}
 
 
-def _memo(spark: SparkSession, key: tuple, fit) -> FraudModel:
-    full = (id(spark), *key)
+def shared_fit(spark: SparkSession, folder: str, key: tuple, fit):
+    """What ``fit`` returns, fitted once per session for the same data and ``key``."""
+    full = (id(spark), folder, table_version(spark, folder, TABLE), *key)
     if full not in _FITTED:
         _FITTED[full] = fit()
     return _FITTED[full]
@@ -93,8 +96,8 @@ def fit_time_split(df: DataFrame, spec: FeatureSpec = FULL_SPEC,
 def time_split_model(spark: SparkSession, folder: str, spec: FeatureSpec = FULL_SPEC,
                      params: BoostingParams = BoostingParams()) -> FraudModel:
     """The session's boosted-tree model fitted before the cutoff on ``folder``."""
-    return _memo(spark, ("time", folder, spec, params),
-                 lambda: fit_time_split(features(spark, folder), spec, params))
+    return shared_fit(spark, folder, ("time", spec, params),
+                      lambda: fit_time_split(features(spark, folder), spec, params))
 
 
 def split_model(spark: SparkSession, folder: str, spec: FeatureSpec = FULL_SPEC,
@@ -105,7 +108,7 @@ def split_model(spark: SparkSession, folder: str, spec: FeatureSpec = FULL_SPEC,
         df = split_features(spark, folder)
         return fit_boosted_trees(df.where("split = 'train'"), spec, params,
                                  validation=df.where("split = 'validation'"))
-    return _memo(spark, ("split", folder, spec, params), fit)
+    return shared_fit(spark, folder, ("split", spec, params), fit)
 
 
 def train_boosted_trees(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -140,7 +143,7 @@ def batch_score_applications(spark: SparkSession, folder: str, out_dir: str | No
 def split_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table with its stratified ``split`` column, checkpointed once per
     session and folder."""
-    key = (id(spark), "split", folder)
+    key = (id(spark), "split", folder, table_version(spark, folder, TABLE))
     if key not in _TABLES:
         _TABLES[key] = sampling.stratified_split(features(spark, folder), KEY, LABEL) \
             .checkpoint(eager=True)
@@ -186,7 +189,7 @@ def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None
         model.score(training_window(df), [KEY, LABEL]).select(F.col(LABEL).alias("label"), "probability"),
         model.score(later, [KEY, LABEL]).select(F.col(LABEL).alias("label"), "probability"))
     threshold = evaluation.first()["threshold"]
-    model.metadata["threshold"] = threshold
+    model = replace(model, metadata=dict(model.metadata, threshold=threshold))
     path = out_dir or new_output_dir(spark, "model_bundle")
     model.save(path, evaluation)
     loaded = FraudModel.load(spark, path)
@@ -195,6 +198,15 @@ def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None
     return saved.join(again, KEY).withColumn("threshold", F.lit(loaded.threshold))
 
 
+def stopped_model(spark: SparkSession, folder: str) -> tuple[FraudModel, list[tuple], int]:
+    """The session's model stopped by average precision on the validation part, the
+    curve that decided it and the best round."""
+    def fit():
+        df = split_features(spark, folder)
+        return early_stopped_fit(df.where("split = 'train'"), df.where("split = 'validation'"), FULL_SPEC)
+    return shared_fit(spark, folder, ("stopped",), fit)
+
+
 def _labelled(scored: DataFrame) -> DataFrame:
     return scored.select(F.col(LABEL).alias("label"), "probability")
 
@@ -202,19 +214,19 @@ def _labelled(scored: DataFrame) -> DataFrame:
 def train_fraud_model(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The whole training job on the stratified split.
 
-    Boosting stops on the validation part; the threshold is tuned for F1 on
+    Boosting stops by average precision on the validation part; the threshold is tuned for F1 on
     validation; the test record uses that threshold.  The bundle (fitted
     preprocessor, model, metadata, test evaluation) is written under a new
     version folder.  Returns the metadata record.
     """
     df = split_features(spark, folder)
-    model = split_model(spark, folder)
+    model, _, best = stopped_model(spark, folder)
     validation = _labelled(model.score(df.where("split = 'validation'"), [KEY, LABEL])).persist()
     test = _labelled(model.score(df.where("split = 'test'"), [KEY, LABEL]))
     threshold = ev.optimal_threshold(validation).first()["threshold"]
     val_ranks = ev.ranking_metrics(validation).first()
     evaluation = ev.evaluation_record(validation, test, threshold=threshold)
-    meta = dict(model.metadata, threshold=threshold, best_iteration=model.model.getNumTrees - 1,
+    meta = dict(model.metadata, threshold=threshold, best_iteration=best,
                 val_auc_roc=val_ranks["auc_roc"], val_auc_pr=val_ranks["average_precision"])
     bundle = FraudModel(model.spec, model.preprocessor, model.model, meta)
     bundle.save(out_dir or new_output_dir(spark, "fraud_model"), evaluation)
@@ -230,10 +242,7 @@ def train_fraud_model(spark: SparkSession, folder: str, out_dir: str | None = No
 def early_stopping(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Average precision per boosting round on train and validation; stop 30 rounds
     after the best validation round; save the model cut at the best round."""
-    from ringfence.operators.stopping import early_stopped_fit
-    df = split_features(spark, folder)
-    model, rows, _ = early_stopped_fit(df.where("split = 'train'"),
-                                       df.where("split = 'validation'"), FULL_SPEC)
+    model, rows, _ = stopped_model(spark, folder)
     model.save(out_dir or new_output_dir(spark, "early_stopped_model"))
     return spark.createDataFrame(rows, "round int, train_average_precision double, "
                                  "validation_average_precision double, is_best boolean")
