@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, pattern: str = PATTERN) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_file, pattern)
         for batch in batches:
-            for first, last in text_spans(batch.column(1)):
+            for first, last in text_spans(batch.column(1), _SECTION):
                 data = encoder.encode([text or "" for text in batch.column(1)[first:last].to_pylist()])
                 ends = np.cumsum([0, *(len(ids) // 4 for ids in data)], dtype=np.int32)
                 ids = pa.array(np.frombuffer(b"".join(data), dtype=np.int32))
@@ -60,7 +60,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
 class TextEncoder:
     """Encodes texts; each distinct piece is merged once and kept."""
 
-    def __init__(self, ranks_file: str, pattern: str, max_pieces: int = 600_000):
+    def __init__(self, ranks_file: str, pattern: str, max_pieces: int = 200_000):
         self._merges = BytePairEncoder.from_rank_file(ranks_file)
         self._pattern = regex.compile(pattern)
         self._max_pieces = max_pieces
@@ -69,7 +69,7 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         return [b"".join([self._encode([part])[0] for part in _sections(text)]) for text in texts] \
-            if sum(map(len, texts)) > 8 * _SECTION else self._encode(texts)
+            if sum(map(len, texts)) > 2 * _SECTION else self._encode(texts)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         split = [self._pattern.findall(text) for text in texts]
