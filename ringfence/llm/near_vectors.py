@@ -3,8 +3,9 @@
 Every vector keeps a short list of its nearest neighbours, first from vectors
 on the same side of random planes.  In each round the neighbours of a vector
 are compared with each other, since a neighbour's neighbour is likely to be one
-too.  Where a list fills up with links it may miss some: the vectors that hang
-together through links are then compared in full, block by block.
+too.  A list that fills up with links may miss others: its vector searches again
+among vectors that it does not hang together with yet, until no list is full.  The
+vectors that hang together through links are then compared in full, block by block.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
 
     The links of ``audit_rows`` vectors are compared with those to all vectors;
     while less than ``recall`` of them are found, further planes are drawn and
-    the search goes on, at most ``max_repeats`` times.
+    the search goes on, at most ``max_repeats`` times.  If that is not enough, an
+    error is raised.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
@@ -51,18 +53,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
     # Equal vectors are one item with a weight.
     items = usable.groupBy("embedding").agg(F.min("vec_id").alias("item"), F.count("*").alias("weight"))
     items = items.select("item", "weight", F.size("embedding").alias("size"), _packed("embedding").alias("payload")).checkpoint()
-    lists = None
-    planes = max(1, round(math.log2(max(2, items.count()) / 16)))
+    groups = items.select("item", F.col("item").alias("group"))
     for repeat in range(max_repeats + 1):
-        found = _same_side(items, planes, tables, repeat, neighbours)
-        lists = _nearest(found if lists is None else found.union(lists), neighbours)
-        for _ in range(rounds):
-            lists = _nearest(lists.union(_neighbours_of_neighbours(lists, items, neighbours)), neighbours)
-        links = lists.where(F.col("similarity") >= threshold - _SLACK)
-        groups = connected_components(links.select(F.col("u").alias("src"), F.col("v").alias("dst"))).select(
-            F.col("node").alias("item"), F.col("component").alias("group")).checkpoint()
-        if _recall(items, groups, threshold, audit_rows) >= recall:
+        groups = _joined(items, groups, threshold, neighbours, rounds, tables, repeat)
+        found = _recall(items, groups, threshold, audit_rows)
+        if found >= recall:
             break
+    else:
+        raise RuntimeError(f"only {found:.3f} of the links are found after {max_repeats} repeats; allow more tables or repeats")
+    several = groups.groupBy("group").count().where("count > 1").select("group")
+    groups = groups.join(several, "group", "left_semi").select("item", "group").checkpoint()
     linked = linked_groups(groups, items.select("item", "weight", "payload"),
                            lambda one, two: cosine_links(one, two, threshold))
     same = usable.groupBy("embedding").agg(F.min("vec_id").alias("item"))
@@ -96,7 +96,34 @@ def cosine_links(one: list[bytes], two: list[bytes], threshold: float) -> np.nda
     return _unit(one, np.float64) @ _unit(two, np.float64).T >= threshold
 
 
-def _same_side(items: DataFrame, planes: int, tables: int, seed: int, neighbours: int) -> DataFrame:
+def _joined(items: DataFrame, groups: DataFrame, threshold: float, neighbours: int, rounds: int, tables: int,
+            repeat: int) -> DataFrame:
+    """``groups`` (item, group), joined where links are found between them.
+
+    A link is missed only if better ones fill the lists of both its vectors.  Those
+    vectors search again, without the members of their own group, which by then
+    holds all that filled their lists.
+    """
+    searching = items.join(groups, "item").select("item", "size", "payload", F.col("group").alias("team")).checkpoint()
+    step = 0
+    while searching.select("team").distinct().limit(2).count() > 1:
+        planes = max(1, round(math.log2(max(2, searching.count()) / 16)))
+        lists = _nearest(_same_side(searching, planes, tables, (repeat, step), neighbours), neighbours)
+        for _ in range(rounds):
+            lists = _nearest(lists.union(_neighbours_of_neighbours(lists, searching, neighbours)), neighbours)
+        links = lists.where(F.col("similarity") >= threshold - _SLACK)
+        edges = links.select(F.col("u").alias("src"), F.col("v").alias("dst")).union(
+            groups.where("item <> group").select("item", "group"))
+        components = connected_components(edges).select(F.col("node").alias("item"), "component")
+        groups = groups.join(components, "item", "left").select(
+            "item", F.coalesce("component", "group").alias("group")).checkpoint()
+        full = links.groupBy(F.col("u").alias("item")).count().where(F.col("count") >= neighbours).select("item")
+        searching = searching.drop("team").join(full, "item").join(groups, "item").withColumnRenamed("group", "team").checkpoint()
+        step += 1
+    return groups
+
+
+def _same_side(items: DataFrame, planes: int, tables: int, seed: tuple[int, int], neighbours: int) -> DataFrame:
     """The nearest of the vectors that lie on the same side of ``planes`` random planes, for each table.
 
     Vectors sorted by a further projection are compared within runs of bounded length.
@@ -108,7 +135,7 @@ def _same_side(items: DataFrame, planes: int, tables: int, seed: int, neighbours
             for size in np.unique(sizes := batch.column(1).to_numpy()):
                 own = batch.filter(pa.array(sizes == size))
                 unit = _unit(own.column(2).to_pylist())
-                normal = np.random.default_rng([seed, int(size)]).normal(size=(int(size), tables * (planes + 1)))
+                normal = np.random.default_rng([*seed, int(size)]).normal(size=(int(size), tables * (planes + 1)))
                 side = (unit @ normal.astype(np.float32)).reshape(len(unit), tables, planes + 1)
                 bits = ((side[:, :, :planes] > 0) @ (1 << np.arange(planes, dtype=np.int64)))
                 cell = (bits * tables + np.arange(tables)) * 65536 + int(size) % 65536
@@ -122,8 +149,8 @@ def _same_side(items: DataFrame, planes: int, tables: int, seed: int, neighbours
     cut = placed.join(counts, "cell").withColumn(
         "part", F.when(F.col("runs") == 1, F.lit(0)).otherwise(F.floor((F.col("place") + 1) * F.col("runs") * 4) * 64
                                                                + F.expr("pmod(xxhash64(item), greatest(1, runs div 4))")))
-    vectors = cut.select("cell", "part", "item").join(items.select("item", "payload"), "item")
-    return _compare_within(vectors.select(F.xxhash64("cell", "part").alias("group"), "item", "payload",
+    vectors = cut.select("cell", "part", "item").join(items.select("item", "team", "payload"), "item")
+    return _compare_within(vectors.select(F.xxhash64("cell", "part").alias("group"), "item", "team", "payload",
                                           F.lit(-2.0).cast("float").alias("worst")), neighbours)
 
 
@@ -135,17 +162,17 @@ def _neighbours_of_neighbours(lists: DataFrame, items: DataFrame, neighbours: in
     near = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 2 * neighbours)
     full = lists.groupBy("u").agg(F.when(F.count("*") >= neighbours, F.min("similarity")).otherwise(-2.0)
                                   .cast("float").alias("worst")).withColumnRenamed("u", "item")
-    vectors = near.select("group", "item").join(items.select("item", "payload").join(full, "item"), "item")
-    return _compare_within(vectors.select("group", "item", "payload", "worst"), neighbours)
+    vectors = near.select("group", "item").join(items.select("item", "team", "payload").join(full, "item"), "item")
+    return _compare_within(vectors.select("group", "item", "team", "payload", "worst"), neighbours)
 
 
 def _compare_within(vectors: DataFrame, neighbours: int) -> DataFrame:
-    """For each vector the nearest others of its groups, if they beat the worst of its list."""
+    """For each vector the nearest of its groups from other teams, if they beat the worst of its list."""
     packs = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("group")
-        groups, items = table["group"].to_numpy(), table["item"].to_numpy()
+        groups, items, teams = table["group"].to_numpy(), table["item"].to_numpy(), table["team"].to_numpy()
         payloads, worst = table["payload"].to_pylist(), table["worst"].to_numpy()
         found = [[], [], []]
         bounds = np.flatnonzero(np.diff(groups)) + 1
@@ -154,8 +181,7 @@ def _compare_within(vectors: DataFrame, neighbours: int) -> DataFrame:
                 continue
             unit = _unit(payloads[first:last])
             near = unit @ unit.T
-            np.fill_diagonal(near, -3)
-            near[items[first:last][:, None] == items[first:last]] = -3
+            near[teams[first:last][:, None] == teams[first:last]] = -3
             count = min(neighbours, last - first - 1)
             best = np.argpartition(-near, count - 1, axis=1)[:, :count]
             value = np.take_along_axis(near, best, axis=1)
