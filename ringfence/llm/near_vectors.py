@@ -40,10 +40,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
     different lengths are never linked.  Rows with a null vec_id are left out; of
     a repeated vec_id the least vector counts.
 
-    The links of ``audit_rows`` vectors are compared with those to all vectors;
-    while less than ``recall`` of them are found, further planes are drawn and
-    the search goes on, at most ``max_repeats`` times.  If that is not enough, an
-    error is raised.
+    Each search draws ``tables`` sets of planes, or as many more as it takes to put a
+    pair at the threshold on the same side of one set with probability ``recall``.
+    The links of ``audit_rows`` vectors are then compared with those to all vectors;
+    while less than ``recall`` of a vector's links are found on average, among those
+    with few links or those with many, further planes are drawn and the search goes
+    on, at most ``max_repeats`` times.  If that is not enough, an error is raised.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
@@ -55,8 +57,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
     items = items.select("item", "weight", F.size("embedding").alias("size"), _packed("embedding").alias("payload")).checkpoint()
     groups = items.select("item", F.col("item").alias("group"))
     for repeat in range(max_repeats + 1):
-        groups = _joined(items, groups, threshold, neighbours, rounds, tables, repeat)
-        found = _recall(items, groups, threshold, audit_rows)
+        groups = _joined(items, groups, threshold, neighbours, rounds, tables, recall, repeat)
+        found = _recall(items, groups, threshold, audit_rows, neighbours)
         if found >= recall:
             break
     else:
@@ -96,8 +98,14 @@ def cosine_links(one: list[bytes], two: list[bytes], threshold: float) -> np.nda
     return _unit(one, np.float64) @ _unit(two, np.float64).T >= threshold
 
 
+def choose_tables(threshold: float, planes: int, recall: float) -> int:
+    """Sets of ``planes`` random planes of which one, with probability ``recall``, has a pair at ``threshold`` on one side."""
+    share = (1 - math.acos(threshold) / math.pi)**planes
+    return math.ceil(math.log(1 - recall) / math.log1p(-share)) if share < 1 else 1
+
+
 def _joined(items: DataFrame, groups: DataFrame, threshold: float, neighbours: int, rounds: int, tables: int,
-            repeat: int) -> DataFrame:
+            recall: float, repeat: int) -> DataFrame:
     """``groups`` (item, group), joined where links are found between them.
 
     A link is missed only if better ones fill the lists of both its vectors.  Those
@@ -108,7 +116,8 @@ def _joined(items: DataFrame, groups: DataFrame, threshold: float, neighbours: i
     step = 0
     while searching.select("team").distinct().limit(2).count() > 1:
         planes = max(1, round(math.log2(max(2, searching.count()) / 16)))
-        lists = _nearest(_same_side(searching, planes, tables, (repeat, step), neighbours), neighbours)
+        enough = max(tables, choose_tables(threshold, planes, recall))
+        lists = _nearest(_same_side(searching, planes, enough, (repeat, step), neighbours), neighbours)
         for _ in range(rounds):
             lists = _nearest(lists.union(_neighbours_of_neighbours(lists, searching, neighbours)), neighbours)
         links = lists.where(F.col("similarity") >= threshold - _SLACK)
@@ -144,13 +153,16 @@ def _same_side(items: DataFrame, planes: int, tables: int, seed: tuple[int, int]
                     "cell": pa.array(cell.ravel()), "place": pa.array(side[:, :, planes].ravel())})
 
     placed = items.select("item", "size", "payload").mapInArrow(sides, "item long, cell long, place float")
-    counts = placed.groupBy("cell").agg(F.ceil(F.count("*") / run).alias("runs"))
-    # A full cell is cut by the place along one more direction, into runs of similar vectors.
-    cut = placed.join(counts, "cell").withColumn(
-        "part", F.when(F.col("runs") == 1, F.lit(0)).otherwise(F.floor((F.col("place") + 1) * F.col("runs") * 4) * 64
-                                                               + F.expr("pmod(xxhash64(item), greatest(1, runs div 4))")))
-    vectors = cut.select("cell", "part", "item").join(items.select("item", "team", "payload"), "item")
-    return _compare_within(vectors.select(F.xxhash64("cell", "part").alias("group"), "item", "team", "payload",
+    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / run).alias("runs"), F.min("place").alias("low"),
+                                       (F.max("place") - F.min("place")).alias("width"))
+    # A full cell is cut by the place along one more direction, into few wide parts so that near vectors
+    # seldom part; what is still too full is dealt out by chance, differently in each cell.
+    wide = placed.join(cells, "cell").select("cell", "item", F.when((F.col("runs") == 1) | (F.col("width") == 0), 0).otherwise(
+        F.floor((F.col("place") - F.col("low")) / F.col("width") * F.col("runs"))).cast("long").alias("part"))
+    slots = wide.groupBy("cell", "part").agg(F.ceil(F.count("*") / (4 * run)).alias("slots"))
+    cut = wide.join(slots, ["cell", "part"]).withColumn("slot", F.expr("pmod(xxhash64(item, cell), slots)"))
+    vectors = cut.select("cell", "part", "slot", "item").join(items.select("item", "team", "payload"), "item")
+    return _compare_within(vectors.select(F.xxhash64("cell", "part", "slot").alias("group"), "item", "team", "payload",
                                           F.lit(-2.0).cast("float").alias("worst")), neighbours)
 
 
@@ -203,8 +215,12 @@ def _nearest(found: DataFrame, neighbours: int) -> DataFrame:
     return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).drop("rank").checkpoint()
 
 
-def _recall(items: DataFrame, groups: DataFrame, threshold: float, audit_rows: int) -> float:
-    """The share of the links of some vectors, found by comparing them with all, that stay within a group."""
+def _recall(items: DataFrame, groups: DataFrame, threshold: float, audit_rows: int, few: int) -> float:
+    """The share of a vector's links that stay within its group, on average over some vectors that have links.
+
+    The links are found by comparing those vectors with all.  Vectors with up to
+    ``few`` links and those with more are averaged apart, and the lower share counts.
+    """
     placed = items.join(groups, "item", "left").select(
         "item", "size", "payload", F.coalesce("group", "item").alias("group"))
     sample = placed.orderBy(F.xxhash64("item", F.lit(1))).limit(audit_rows).toPandas()
@@ -212,15 +228,18 @@ def _recall(items: DataFrame, groups: DataFrame, threshold: float, audit_rows: i
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, there, inside = batch.column("size").to_numpy(), 0, 0
+            sizes = batch.column("size").to_numpy()
             for size, own in shared.value.groupby("size"):
                 part = batch.filter(pa.array(sizes == size))
                 if len(part):
                     links = cosine_links(list(own["payload"]), part.column("payload").to_pylist(), threshold)
                     links &= own["item"].to_numpy()[:, None] != part.column("item").to_numpy()
-                    there += int(links.sum())
-                    inside += int((links & (own["group"].to_numpy()[:, None] == part.column("group").to_numpy())).sum())
-            yield pa.record_batch({"there": pa.array([there]), "inside": pa.array([inside])})
-
-    total = placed.mapInArrow(compare, "there long, inside long").agg(F.sum("there"), F.sum("inside")).first()
-    return total[1] / total[0] if total[0] else 1.0
+                    inside = links & (own["group"].to_numpy()[:, None] == part.column("group").to_numpy())
+                    some = links.any(axis=1)
+                    yield pa.record_batch({"item": pa.array(own["item"].to_numpy()[some]), "there": pa.array(links.sum(axis=1)[some]),
+                                           "inside": pa.array(inside.sum(axis=1)[some])})
+
+    audited = placed.mapInArrow(compare, "item long, there long, inside long").groupBy("item").agg(
+        F.sum("there").alias("there"), F.sum("inside").alias("inside"))
+    shares = audited.groupBy(F.col("there") <= few).agg(F.avg(F.col("inside") / F.col("there")).alias("share"))
+    return min([row.share for row in shares.collect()], default=1.0)
