@@ -118,5 +118,5 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely every document is under word pairs counted over all of them."""
+    """How likely every document is under word triples counted over all of them."""
     return backoff_scores(read_table(spark, folder, "documents"))
