@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringfence.llm.collocations import mine_collocations
 from ringfence.llm.language_id import identify_languages, learn_languages
 from ringfence.llm.language_model import backoff_scores
 from ringfence.llm.main_text import extract_main_text
@@ -21,6 +22,8 @@ from ringfence.llm.packing import pack_documents
 from ringfence.llm.personal_data import KINDS, find_spans, learn_spans
 from ringfence.llm.quality_model import learn_quality, score_quality
 from ringfence.llm.quality_rules import apply_quality_rules, bucket_weights
+from ringfence.llm.ranked_search import rank_documents
+from ringfence.llm.repeated_lines import drop_repeated_lines
 from ringfence.llm.token_codec import decode_documents, encode_documents
 from ringfence.sources.tables import read_table
 
@@ -120,3 +123,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under word triples counted over all of them."""
     return backoff_scores(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long lines that five or more documents share, as a digest."""
+    cleaned = drop_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words go together most."""
+    return mine_collocations(read_table(spark, folder, "documents"))
