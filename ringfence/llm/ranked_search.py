@@ -82,7 +82,7 @@ def _rank(docs: DataFrame, items: DataFrame, top: int, owners: int, block_scores
         holders[term] = count
     terms = ItemTerms.weighted(wanted, numbers, holders, texts, owners)
     _deal(index, terms.owners, owners - 1, texts, max(1, length)).write.partitionBy("owner").parquet(f"{folder}/owned")
-    owned = spark.read.parquet(f"{folder}/owned")
+    owned = spark.read.schema(_OWNED_SQL).parquet(f"{folder}/owned")
 
     blocks = max(1, math.ceil(texts * len(wanted) / block_scores))
     owned = owned.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
