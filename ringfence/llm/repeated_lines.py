@@ -61,15 +61,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     folder = new_output_dir(spark, "repeated_lines")
     known.mapInArrow(suspect, "line binary, doc_id long").write.parquet(f"{folder}/suspects")
     suspects = spark.read.parquet(f"{folder}/suspects")
-    shared = suspects.groupBy("line").agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper")).where(
-        F.col("holders") >= min_docs)
-    suspects.join(shared, "line").where("doc_id < keeper").groupBy("doc_id").agg(
+    suspects.groupBy("line").agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper")).where(
+        F.col("holders") >= min_docs).write.parquet(f"{folder}/shared")
+    # Both sides of this join are plain tables, so that Spark splits the partition of a line that very many documents hold.
+    suspects.join(spark.read.parquet(f"{folder}/shared"), "line").where("doc_id < keeper").groupBy("doc_id").agg(
         F.collect_set("line").alias("lines")).write.parquet(f"{folder}/dropped")
-    # Its size is known once it is written, so Spark sends it to all tasks only if it is small.
     dropped = spark.read.parquet(f"{folder}/dropped").select(F.col("doc_id").alias("key"), F.lit(True).alias("known"), "lines")
     # Rows without an id match nothing; a hash spreads them over the partitions.
     keyed = rows.withColumn("key", F.coalesce("doc_id", F.xxhash64("text"))).withColumn("known", F.col("doc_id").isNotNull())
-    return keyed.join(dropped, ["key", "known"], "left").select("doc_id", "text", "lines").mapInArrow(
+    return keyed.join(dropped.hint("merge"), ["key", "known"], "left").select("doc_id", "text", "lines").mapInArrow(
         _without_lines, "doc_id long, text string, n_lines long, n_dropped long")
 
 
