@@ -192,20 +192,23 @@ def _counted(lang: str, texts: list[bytes], now: Broadcast, before: Broadcast |
         pairs = np.flatnonzero(np.diff(start) == 1)
         last = ids[start[pairs] + size - 1]
         start, phrase, old = start[pairs], _longer(phrase[pairs], hashes[last]), old[pairs] & old[pairs + 1]
-        fresh = np.flatnonzero(~old)
-        if len(fresh):
-            at, counts = _distinct(ids, start[fresh], phrase[fresh], size)
-            columns = [words.take(pa.array(ids[at + i])) for i in range(size)]
-            yield _rows(lang, size, pc.binary_join_element_wise(*columns, " "), counts)
+        if not len(start):
+            return
+        order, first, counts = _groups(ids, start, phrase, size)
+        at = order[first]
+        fresh = np.flatnonzero(~old[at])
+        columns = [words.take(pa.array(ids[start[at[fresh]] + i])) for i in range(size)]
+        yield _rows(lang, size, pc.binary_join_element_wise(*columns, " "), counts[fresh])
         if size < max_words:
-            distinct, at = np.unique(phrase, return_inverse=True)
-            go = now.value.holds(distinct)[at]
-            could = before.value.holds(distinct)[at] if before else np.zeros(len(at), dtype=bool)
-            start, phrase, old = start[go], phrase[go], old[go] & could[go]
+            can = now.value.holds(phrase[at])
+            could = old[at] & before.value.holds(phrase[at]) if before else np.zeros(len(at), dtype=bool)
+            go, old = np.empty((2, len(start)), dtype=bool)
+            go[order], old[order] = np.repeat(can, counts), np.repeat(could, counts)
+            start, phrase, old = start[go], phrase[go], old[go]
 
 
-def _distinct(ids: np.ndarray, start: np.ndarray, phrase: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct phrase, and how often it occurs."""
+def _groups(ids: np.ndarray, start: np.ndarray, phrase: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order in which equal phrases lie side by side, the first place of each there, and how often it occurs."""
     order = np.argsort(phrase)
     start, phrase = start[order], phrase[order]
     new = np.ones(len(start), dtype=bool)
@@ -215,9 +218,9 @@ def _distinct(ids: np.ndarray, start: np.ndarray, phrase: np.ndarray, size: int)
         word = ids[start + i]
         new[1:] |= word[1:] != word[:-1]
     first = np.flatnonzero(new)
-    return start[first], np.diff(np.append(first, len(start)))
+    return order, first, np.diff(np.append(first, len(start)))
 
 
 def _rows(lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"lang": pa.array([lang] * len(counts)), "words": pa.array(np.full(len(counts), size, dtype=np.int32)),
+    return pa.record_batch({"lang": pa.array([lang] * len(counts), type=pa.string()), "words": pa.array(np.full(len(counts), size, dtype=np.int32)),
                             "phrase": phrases, "n": pa.array(counts.astype(np.int64))})
