@@ -10,7 +10,9 @@ of the rows never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.functions.bands import age_bucket
@@ -190,3 +192,42 @@ def derived_features(df: DataFrame) -> DataFrame:
     anomaly = fit_bounds(apply_cluster_stats(base, clusters), anomaly_raw(), "anomaly")
     out = apply_min_max(out, anomaly, anomaly_raw(), "anomaly", "anomaly_score", 0, 1, 4)
     return out.drop(AGE_BAND, REGION_KEY)
+
+
+@dataclass
+class FeatureStatistics:
+    """What the derived model features need to know about the applications a model is fitted on.
+
+    Applied to other applications, each row's features depend on that row and these
+    tables only, and no label is needed.
+    """
+
+    clusters: DataFrame
+    bands: DataFrame
+    regions: DataFrame
+    velocity: DataFrame
+
+    @classmethod
+    def fit(cls, df: DataFrame) -> FeatureStatistics:
+        clusters = df.where(_in_cluster("cluster_id")).groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+        return cls(clusters, fit_group_stats(df.withColumn(AGE_BAND, age_bucket("age")), "monthly_income", AGE_BAND),
+                   fit_group_stats(with_category_key(df, "region", REGION_KEY), "monthly_income", REGION_KEY),
+                   fit_bounds(df, velocity_raw(), "velocity"))
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add the derived features.  A cluster that was not there has a size of 1, and an
+        age band or region that was not there gives no z-score."""
+        out = calendar_flags(with_category_key(df, "region", REGION_KEY).withColumn(AGE_BAND, age_bucket("age")))
+        out = lookup_join(out, self.clusters, on="cluster_id").withColumn("cluster_size", F.coalesce("cluster_size", F.lit(1)))
+        for group, stats, name in ((AGE_BAND, self.bands, "age_income_zscore"), (REGION_KEY, self.regions, "region_income_zscore")):
+            out = apply_group_zscore(out, stats, "monthly_income", group, name)
+        out = apply_min_max(out, self.velocity, velocity_raw(), "velocity", "application_velocity_score", 1, 10, 1)
+        return out.drop(AGE_BAND, REGION_KEY)
+
+    def save(self, path: str) -> None:
+        for name, table in vars(self).items():
+            table.write.mode("errorifexists").parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureStatistics:
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in cls.__dataclass_fields__))

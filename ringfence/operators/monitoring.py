@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.scoring import SCORE_BUCKETS
+from ringfence.operators.ordering import running_totals
+from ringfence.session import ensure_checkpoint_dir
 
 
 def _is_fraud_score():
@@ -105,3 +107,39 @@ def population_stability(served: DataFrame, expected: DataFrame, key: str, perio
     psi = sum(((a - b) * F.log(a / b) for a, b in moved), F.lit(0.0))
     return both.select(key, period, "predictions", F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
                        F.when(F.col("training_rows") > 0, psi).alias("psi"))
+
+
+def distribution_distances(before: DataFrame, after: DataFrame, numbers: Sequence[str], strings: Sequence[str]) -> DataFrame:
+    """(feature, before_missing, after_missing, distance) for every column of ``numbers`` and ``strings``.
+
+    ``distance`` compares the values that are there.  For numbers it is the greatest difference
+    between the shares at or below any value, for strings half the sum of differences between
+    the shares of each; null if a side has no value.  Null and NaN are missing.  Values are
+    counted once for all features, so only distinct ones are put in order.
+    """
+    ensure_checkpoint_dir(before.sparkSession)
+    empty = F.lit(None)
+    entries = [(name, F.nanvl(F.col(name).cast("double"), empty.cast("double")), empty.cast("string")) for name in numbers]
+    entries += [(name, empty.cast("double"), F.col(name).cast("string")) for name in strings]
+    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), number.alias("number"), text.alias("text"))
+                                  for name, number, text in entries])).alias("entry")
+    sides = before.select(stacked, F.lit(1).alias("a")).union(after.select(stacked, F.lit(0).alias("a")))
+    counts = sides.groupBy("entry.feature", "entry.number", "entry.text").agg(
+        F.sum("a").alias("a"), F.sum(1 - F.col("a")).alias("b"))
+    # Ranges come from a sample, so they are written once and not drawn again.
+    counts = counts.repartitionByRange("feature", "number").withColumn("range", F.spark_partition_id()).checkpoint()
+    there = F.col("number").isNotNull() | F.col("text").isNotNull()
+    totals = counts.groupBy("feature").agg(*[F.sum(F.when(kept, F.col(side)).otherwise(0)).alias(f"{side}_{name}")
+                                             for side in "ab" for name, kept in (("there", there), ("gone", ~there))])
+    ordered = running_totals(counts.where("number is not null"), ["feature"], [F.col("number")], F.col("range"),
+                             {"a_below": F.col("a"), "b_below": F.col("b")})
+
+    def apart(a: str, b: str) -> Column:
+        return F.abs(F.try_divide(F.col(a), F.col("a_there")) - F.try_divide(F.col(b), F.col("b_there")))
+
+    greatest = ordered.join(F.broadcast(totals), "feature").groupBy("feature").agg(F.max(apart("a_below", "b_below")).alias("distance"))
+    half = counts.where("text is not null").join(F.broadcast(totals), "feature").groupBy("feature").agg(
+        (F.sum(apart("a", "b")) / 2).alias("distance"))
+    return totals.join(greatest.union(half), "feature", "left").select("feature", *[
+        F.try_divide(F.col(f"{side}_gone"), F.col(f"{side}_gone") + F.col(f"{side}_there")).alias(name)
+        for side, name in (("a", "before_missing"), ("b", "after_missing"))], "distance")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringfence.operators.joins import lookup_join
+from ringfence.operators.joins import sized
 from ringfence.operators.ordering import running_totals
 from ringfence.session import ensure_checkpoint_dir
 
@@ -67,13 +67,13 @@ def fit_vocabulary(fit_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def apply_vocabulary(df: DataFrame, vocab: DataFrame, columns: Sequence[str],
                      suffix: str = "") -> DataFrame:
     """Replace (or, with ``suffix``, add) each column's code: -1 if unseen, null if null."""
-    vocab = vocab.persist()
+    vocab, fits = sized(vocab)
     out = df
     for c in columns:
         lookup = vocab.where(F.col("column") == c).select(
             F.col("value").alias(f"_rf_v_{c}"), F.col("code").alias(f"_rf_c_{c}"))
-        out = lookup_join(out.withColumn(f"_rf_v_{c}", F.col(c).cast("string")), lookup,
-                          on=f"_rf_v_{c}", how="left")
+        out = out.withColumn(f"_rf_v_{c}", F.col(c).cast("string")).join(
+            F.broadcast(lookup) if fits else lookup, f"_rf_v_{c}", "left")
         code = F.when(F.col(c).isNull(), F.lit(None)).otherwise(
             F.coalesce(F.col(f"_rf_c_{c}"), F.lit(UNSEEN_CODE))).cast("int")
         out = out.withColumn(c + suffix, code).drop(f"_rf_v_{c}", f"_rf_c_{c}")

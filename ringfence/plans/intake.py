@@ -4,13 +4,14 @@ pseudonymization, national id checks and applicant enrichment."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.functions import national_id as nid
 from ringfence.functions.hashing import short_sha256
 from ringfence.functions.text import strip_space
 from ringfence.operators import counters
+from ringfence.operators.components import connected_components, links_in_time
 from ringfence.session import new_output_dir
 from ringfence.sources.tables import read_distinct, read_table
 
@@ -192,3 +193,37 @@ def applicant_profile_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     joined = apps.join(keys, apps["iin_hash"] == keys["_rf_key"], "left")
     return joined.select("application_id", "applicant_id", "birth_date", "home_region",
                          F.col("_rf_key").isNotNull().alias("matched"))
+
+
+def _is_shared_address(address: str) -> Column:
+    """Whether it is one that carriers share among unrelated customers: 100.64.0.0/10."""
+    parts = F.split(address, r"\.")
+    return (F.get(parts, F.lit(0)) == "100") & F.get(parts, F.lit(1)).try_cast("int").between(64, 127)
+
+
+def device_ring_components(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rings: applicants chained by submissions from one device or address within an hour.
+
+    Writes the members of every ring (applicant hash and ring id) and returns one row per
+    ring with the submissions, applications and frauds of its members.
+    """
+    log = read_distinct(spark, folder, "application_log").select(
+        short_sha256("national_id").alias("applicant"), "device_id", "ip_address", "ts")
+    # The hash has 64 bits, so it is a number too.
+    events = log.withColumn("node", F.conv("applicant", 16, -10).cast("long"))
+    private = events.where(~F.coalesce(_is_shared_address("ip_address"), F.lit(False)))
+    links = links_in_time(events, "device_id", "node", "ts", 3600).union(links_in_time(private, "ip_address", "node", "ts", 3600))
+    components = connected_components(links)
+    applicants = log.groupBy("applicant").agg(F.count("*").alias("submissions")).withColumn(
+        "node", F.conv("applicant", 16, -10).cast("long"))
+    joined = components.join(applicants, "node")
+    rings = joined.groupBy("component").agg(F.min("applicant").alias("ring_id"))
+    out_dir = out_dir or new_output_dir(spark, "device_rings")
+    joined.join(rings, "component").select("applicant", "ring_id", "submissions").write.parquet(f"{out_dir}/members")
+    members = spark.read.parquet(f"{out_dir}/members")
+    outcomes = read_distinct(spark, folder, "loan_applications").groupBy(F.col("iin_hash").alias("applicant")).agg(
+        F.count("*").alias("applications"), F.count_if(F.col("is_fraud") == 1).alias("frauds"))
+    found = members.join(outcomes, "applicant", "left").groupBy("ring_id").agg(
+        F.count("*").alias("applicants"), F.sum("submissions").alias("submissions"),
+        F.coalesce(F.sum("applications"), F.lit(0)).alias("applications"), F.coalesce(F.sum("frauds"), F.lit(0)).alias("fraud_applications"))
+    return found.withColumn("fraud_share", F.try_divide("fraud_applications", "applications"))

@@ -10,7 +10,8 @@ from ringfence.functions.bands import age_bucket
 from ringfence.functions.rounding import round_half_even
 from ringfence.operators import features as fe
 from ringfence.operators.joins import lookup_join
-from ringfence.schema import OPTIONAL_REQUEST_FIELDS, REQUEST_FIELDS
+from ringfence.operators.monitoring import distribution_distances
+from ringfence.schema import EXTRACT_COLUMN_NAMES, OPTIONAL_REQUEST_FIELDS, REQUEST_FIELDS
 from ringfence.session import new_output_dir
 from ringfence.sources import requests as rq
 from ringfence.sources.tables import read_distinct
@@ -92,3 +93,13 @@ def enrich_requests_with_history_stats(spark: SparkSession, folder: str) -> Data
 
     return staged.select("request_id", z(band).alias("age_income_zscore"),
                          z(region).alias("region_income_zscore"))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of live requests has moved from the extract that models are trained on."""
+    fields = [r for r in REQUEST_FIELDS if r.name in EXTRACT_COLUMN_NAMES]
+    parsed = rq.with_kinds(rq.parse_bodies(scoring_requests(spark, folder)).where(F.col(rq.OBJECT)), fields)
+    found = distribution_distances(
+        read_distinct(spark, folder, "loan_applications"), parsed.select(*rq.with_defaults(fields)),
+        [r.name for r in fields if r.kind != "string"], [r.name for r in fields if r.kind == "string"])
+    return found.withColumnsRenamed({"before_missing": "extract_missing", "after_missing": "request_missing"})

@@ -1,8 +1,8 @@
 """Training, evaluation and batch-scoring jobs over the labelled extract.
 
-Every model is fitted on derived features computed over the whole table
-(cluster statistics, z-scores, velocity and anomaly scores, calendar flags),
-with preprocessing fitted on the training rows only.
+Models that score later applications are fitted on the training window, together with
+the statistics that derived features need, and are saved with them.  Models of the
+stratified split share one feature table, derived over all applications.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringfence.functions.draws import uniform
 from ringfence.functions.timeutil import utc_instant
 from ringfence.operators import evaluation as ev
 from ringfence.operators import sampling
+from ringfence.operators.features import FeatureStatistics
 from ringfence.operators.modeling import (BoostingParams, FraudModel, fit_boosted_trees,
                                           fit_neural, with_bands)
-from ringfence.plans.extract import TABLE, applications, feature_table, training_window
-from ringfence.operators.stopping import early_stopped_fit
+from ringfence.plans.extract import TABLE, applications, feature_table, training_applications, training_window
 from ringfence.schema import FULL_SPEC, LABEL, LEAK_FREE_SPEC, TRAIN_CUTOFF, FeatureSpec
 from ringfence.session import ensure_checkpoint_dir, new_output_dir
 from ringfence.sources.tables import table_version
@@ -28,9 +27,8 @@ KEY = "application_id"
 # Checkpointed tables of this session (feature table, split), by input folder and the
 # state of its files: they are read back from the checkpoint folder, so reusing them never recomputes.
 _TABLES: dict[tuple, DataFrame] = {}
-# Share of the training rows held back to stop boosting once the validation
-# loss stops improving.
-STOPPING_SHARE = 0.15
+# Trees of a model that is fitted on its whole window, with no rows held back to stop it.
+TIME_SPLIT_TREES = 150
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,11 +62,6 @@ def plant_clusters(spark: SparkSession, folder: str, seed: int = sampling.DEFAUL
     return sampling.plant_clusters(df, KEY, LABEL, seed).select(KEY, "planted_cluster_id")
 
 
-def _stopping_split(train: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    held = uniform(seed, "stopping", F.col(KEY)) < F.lit(STOPPING_SHARE)
-    return train.where(~held), train.where(held)
-
-
 # Models fitted in this session, keyed by input folder, the state of its files and fit
 # settings, so jobs that need the same fit (scoring, round trips, reports) share it.
 _FITTED: dict[tuple, object] = {}
@@ -82,22 +75,20 @@ def shared_fit(spark: SparkSession, folder: str, key: tuple, fit):
     return _FITTED[full]
 
 
-def fit_time_split(df: DataFrame, spec: FeatureSpec = FULL_SPEC,
-                   params: BoostingParams = BoostingParams(),
-                   cutoff: str = TRAIN_CUTOFF) -> FraudModel:
-    """Boosted trees on all applications before ``cutoff``.  A first fit with a hashed
-    15% of them held back decides only how many trees there are."""
-    window = training_window(df, cutoff)
-    fit_rows, stop_rows = _stopping_split(window)
-    trial = fit_boosted_trees(fit_rows, spec, params, validation=stop_rows)
-    return fit_boosted_trees(window, spec, replace(params, max_trees=trial.metadata["n_trees"]))
+def time_split_model(spark: SparkSession, folder: str) -> FraudModel:
+    """The session's boosted-tree model of the applications before the cutoff, with the
+    statistics that their features need."""
+    def fit():
+        window, statistics = _window(spark, folder)
+        return replace(fit_boosted_trees(statistics.apply(window), params=BoostingParams(max_trees=TIME_SPLIT_TREES)),
+                       statistics=statistics)
+    return shared_fit(spark, folder, ("time",), fit)
 
 
-def time_split_model(spark: SparkSession, folder: str, spec: FeatureSpec = FULL_SPEC,
-                     params: BoostingParams = BoostingParams()) -> FraudModel:
-    """The session's boosted-tree model fitted before the cutoff on ``folder``."""
-    return shared_fit(spark, folder, ("time", spec, params),
-                      lambda: fit_time_split(features(spark, folder), spec, params))
+def _window(spark: SparkSession, folder: str) -> tuple[DataFrame, FeatureStatistics]:
+    ensure_checkpoint_dir(spark)
+    window = training_applications(spark, folder).checkpoint()
+    return window, FeatureStatistics.fit(window)
 
 
 def split_model(spark: SparkSession, folder: str, spec: FeatureSpec = FULL_SPEC,
@@ -113,10 +104,9 @@ def split_model(spark: SparkSession, folder: str, spec: FeatureSpec = FULL_SPEC,
 
 def train_boosted_trees(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Fit on the training window, save the model, score the later applications."""
-    df = features(spark, folder)
     model = time_split_model(spark, folder)
     model.save(out_dir or new_output_dir(spark, "boosted_trees"))
-    return model.score(_later(df), [KEY])
+    return model.score_applications(_later(applications(spark, folder)), [KEY])
 
 
 def _later(df: DataFrame, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
@@ -124,22 +114,37 @@ def _later(df: DataFrame, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     return df.where(F.col("submitted_at") >= utc_instant(cutoff))
 
 
-def batch_score_applications(spark: SparkSession, folder: str, out_dir: str | None = None,
-                             model_path: str | None = None) -> DataFrame:
-    """Score every application with a saved model (one is trained and saved when no
-    path is given), write the scored table and return it as written."""
-    df = features(spark, folder)
-    if model_path is None:
-        model_path = new_output_dir(spark, "model")
-        time_split_model(spark, folder).save(model_path)
+def _saved_model(spark: SparkSession, folder: str) -> str:
+    """Where a new bundle of the session's model lies."""
+    path = new_output_dir(spark, "model")
+    time_split_model(spark, folder).save(path)
+    return path
+
+
+def score_table(df: DataFrame, model_path: str, out_dir: str) -> DataFrame:
+    """Score the applications ``df`` with the bundle at ``model_path``, write the scored table
+    and return it as written.  Outcomes are no input, known or not."""
+    spark = df.sparkSession
     model = FraudModel.load(spark, model_path)
-    scored = with_bands(model.score(df, [KEY]))
-    out_dir = out_dir or new_output_dir(spark, "scored_applications")
-    scored.select(KEY, "probability", "fraud_score", "risk_level").write.mode("errorifexists") \
-        .parquet(out_dir)
+    scored = with_bands(model.score_applications(df.drop(LABEL), [KEY]))
+    scored.select(KEY, "probability", "fraud_score", "risk_level").write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
+def batch_score_applications(spark: SparkSession, folder: str, out_dir: str | None = None,
+                             model_path: str | None = None) -> DataFrame:
+    """Score every application with a saved model; one is trained and saved when no path is given."""
+    return score_table(applications(spark, folder), model_path or _saved_model(spark, folder),
+                       out_dir or new_output_dir(spark, "scored_applications"))
+
+
+def score_unlabelled_applications(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                  model_path: str | None = None) -> DataFrame:
+    """Score the applications since the cutoff, whose outcomes are not known yet, with a saved model."""
+    return score_table(_later(applications(spark, folder)), model_path or _saved_model(spark, folder),
+                       out_dir or new_output_dir(spark, "scored_new_applications"))
+
+
 def split_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table with its stratified ``split`` column, checkpointed once per
     session and folder."""
@@ -175,38 +180,27 @@ def leakage_ablation(spark: SparkSession, folder: str) -> DataFrame:
 
 def neural_scorer(spark: SparkSession, folder: str) -> DataFrame:
     """Feed-forward classifier over the grouped features, trained before the cutoff."""
-    df = features(spark, folder)
-    model = fit_neural(training_window(df))
-    return model.score(_later(df), [KEY])
+    window, statistics = _window(spark, folder)
+    model = replace(fit_neural(statistics.apply(window)), statistics=statistics)
+    return model.score_applications(_later(applications(spark, folder)), [KEY])
 
 
 def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Save a bundle, read it back by path, and score the later applications with both."""
-    df = features(spark, folder)
-    model = time_split_model(spark, folder)
+    model, df = time_split_model(spark, folder), applications(spark, folder)
     later = _later(df)
-    evaluation = ev.evaluation_record(
-        model.score(training_window(df), [KEY, LABEL]).select(F.col(LABEL).alias("label"), "probability"),
-        model.score(later, [KEY, LABEL]).select(F.col(LABEL).alias("label"), "probability"))
+    evaluation = ev.evaluation_record(*[_labelled(model.score_applications(part, [KEY, LABEL]))
+                                        for part in (training_window(df), later)])
     threshold = evaluation.first()["threshold"]
     model = replace(model, metadata=dict(model.metadata, threshold=threshold))
     path = out_dir or new_output_dir(spark, "model_bundle")
     model.save(path, evaluation)
     loaded = FraudModel.load(spark, path)
-    saved = model.score(later, [KEY]).withColumnRenamed("probability", "probability_saved")
-    again = loaded.score(later, [KEY]).withColumnRenamed("probability", "probability_loaded")
+    saved = model.score_applications(later, [KEY]).withColumnRenamed("probability", "probability_saved")
+    again = loaded.score_applications(later, [KEY]).withColumnRenamed("probability", "probability_loaded")
     return saved.join(again, KEY).withColumn("threshold", F.lit(loaded.threshold))
 
 
-def stopped_model(spark: SparkSession, folder: str) -> tuple[FraudModel, list[tuple], int]:
-    """The session's model stopped by average precision on the validation part, the
-    curve that decided it and the best round."""
-    def fit():
-        df = split_features(spark, folder)
-        return early_stopped_fit(df.where("split = 'train'"), df.where("split = 'validation'"), FULL_SPEC)
-    return shared_fit(spark, folder, ("stopped",), fit)
-
-
 def _labelled(scored: DataFrame) -> DataFrame:
     return scored.select(F.col(LABEL).alias("label"), "probability")
 
@@ -220,13 +214,13 @@ def train_fraud_model(spark: SparkSession, folder: str, out_dir: str | None = No
     version folder.  Returns the metadata record.
     """
     df = split_features(spark, folder)
-    model, _, best = stopped_model(spark, folder)
+    model = split_model(spark, folder)
     validation = _labelled(model.score(df.where("split = 'validation'"), [KEY, LABEL])).persist()
     test = _labelled(model.score(df.where("split = 'test'"), [KEY, LABEL]))
     threshold = ev.optimal_threshold(validation).first()["threshold"]
     val_ranks = ev.ranking_metrics(validation).first()
     evaluation = ev.evaluation_record(validation, test, threshold=threshold)
-    meta = dict(model.metadata, threshold=threshold, best_iteration=best,
+    meta = dict(model.metadata, threshold=threshold, best_iteration=len(model.model) - 1,
                 val_auc_roc=val_ranks["auc_roc"], val_auc_pr=val_ranks["average_precision"])
     bundle = FraudModel(model.spec, model.preprocessor, model.model, meta)
     bundle.save(out_dir or new_output_dir(spark, "fraud_model"), evaluation)
@@ -242,7 +236,7 @@ def train_fraud_model(spark: SparkSession, folder: str, out_dir: str | None = No
 def early_stopping(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Average precision per boosting round on train and validation; stop 30 rounds
     after the best validation round; save the model cut at the best round."""
-    model, rows, _ = stopped_model(spark, folder)
+    model = split_model(spark, folder)
     model.save(out_dir or new_output_dir(spark, "early_stopped_model"))
-    return spark.createDataFrame(rows, "round int, train_average_precision double, "
+    return spark.createDataFrame(model.curve, "round int, train_average_precision double, "
                                  "validation_average_precision double, is_best boolean")

@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", app_name: str = "ringfence",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Short Python jobs, such as those that grow trees, wait half as long as over TCP.
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

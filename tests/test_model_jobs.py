@@ -1,32 +1,113 @@
-"""Model jobs: early stopping, cut forests and the neural scorer."""
+"""Boosted trees, the neural scorer, saved model versions and their jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ringfence.operators import evaluation as ev
-from ringfence.operators.modeling import BoostingParams, FraudModel
-from ringfence.operators.stopping import early_stopped_fit, first_trees, staged_probabilities
-from ringfence.plans import training
-from ringfence.schema import FULL_SPEC, LABEL
-
-
-def test_a_cut_forest_scores_like_its_first_rounds_also_after_reload(spark, small, tmp_path):
-    df = training.split_features(spark, small)
-    train, validation = df.where("split = 'train'"), df.where("split = 'validation'")
-    params = BoostingParams(max_trees=5, max_depth=3)
-    model, rows, best = early_stopped_fit(train, validation, FULL_SPEC, params)
-    assert [r[0] for r in rows] == list(range(5)) and [r[0] for r in rows if r[3]] == [best]
-    assert model.model.getNumTrees == best + 1
-    cut = first_trees(model, 1)
-    cut.save(f"{tmp_path}/cut")
-    first = staged_probabilities(model, validation, ["application_id"]).where("round = 0")
-    for again in (cut, FraudModel.load(spark, f"{tmp_path}/cut")):
-        scored = again.score(validation, ["application_id"]).withColumnRenamed("probability", "p")
-        assert scored.join(first, "application_id").where(F.abs(F.col("p") - F.col("probability")) > 1e-9).count() == 0
+from ringfence.operators.asof import latest_before
+from ringfence.operators.boosting import BoostingParams, TreeEnsemble, grow_trees
+from ringfence.operators.modeling import FraudModel, fit_boosted_trees
+from ringfence.plans import scoring, training, versions
+from ringfence.plans.extract import applications, training_applications
+from ringfence.schema import LABEL
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    """Two features that decide the label together, one that does not matter; a third of the rows is held."""
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(3000, 3)).round(2)
+    label = ((x[:, 0] * x[:, 1] > 0) ^ (draw.random(3000) < 0.05)).astype(int)
+    data = [(x[i].tolist(), int(label[i]), i % 3 == 0) for i in range(3000)]
+    return spark.createDataFrame(data, "features array<double>, label int, held boolean").coalesce(1).checkpoint()
+
+
+def test_trees_learn_and_stop_by_patience(rows):
+    params = BoostingParams(max_trees=60, max_depth=4, learning_rate=0.2, patience=8)
+    trees, curve = grow_trees(rows, 1.0, params, stop=True)
+    best = max(range(len(curve)), key=lambda i: (curve[i][2], -i))
+    assert [row[0] for row in curve] == list(range(len(curve))) and [row[0] for row in curve if row[3]] == [best]
+    assert len(trees) == best + 1 and len(curve) == min(60, best + 9)
+    scored = trees.score(rows.where("held"), ["label"], "features")
+    quality = ev.ranking_metrics(scored).first()
+    assert quality["auc_roc"] > 0.9 and abs(quality["average_precision"] - curve[best][2]) < 0.005
+
+
+def test_spread_rows_grow_the_same_trees_as_one_task(spark, rows, tmp_path):
+    """Without drawing rows, where the rows lie makes no difference.  With few values, the bins are exact."""
+    rows = rows.withColumn("features", F.transform("features", F.round)).checkpoint()
+    params = BoostingParams(max_trees=12, max_depth=3, learning_rate=0.2, subsample=1.1)
+    one, _ = grow_trees(rows, 2.0, params, stop=False)
+    many, _ = grow_trees(rows.repartition(4).checkpoint(), 2.0, params, stop=False)
+    one.save(spark, f"{tmp_path}/trees")
+    for other in (many, TreeEnsemble.load(spark, f"{tmp_path}/trees")):
+        assert np.array_equal(one.features, other.features) and np.allclose(one.leaves, other.leaves)
+
+
+def test_latest_entry_before_equals_a_plain_search(spark):
+    draw, start = np.random.default_rng(3), dt.datetime(2026, 1, 1)
+    history = [(i, start + dt.timedelta(hours=int(h)), f"v{i}") for i, h in enumerate(draw.integers(0, 900, 40))]
+    history += [(90, history[3][1], "tie"), (91, None, "never")]
+    asked = [(i, start + dt.timedelta(minutes=int(m))) for i, m in enumerate(draw.integers(-3000, 80_000, 300))] + [(900, None)]
+    found = latest_before(spark.createDataFrame(asked, "id long, at timestamp"), "at",
+                          spark.createDataFrame(history, "n long, since timestamp, version string"), "since", "n", ["version"])
+    expected = {i: max(((s, n, v) for n, s, v in history if s and at and s <= at), default=(None,))[-1] for i, at in asked}
+    assert {row["id"]: row["version"] for row in found.collect()} == expected
+
+
+def test_scores_need_no_labels_and_no_other_rows(spark, medium, tmp_path):
+    whole = training.score_unlabelled_applications(spark, medium, f"{tmp_path}/whole")
+    path = training._saved_model(spark, medium)
+    later = applications(spark, medium).where("submitted_at >= timestamp '2026-03-02 00:00:00'")
+    changed = later.where("application_id % 3 = 0").withColumn(LABEL, 1 - F.col(LABEL))
+    part = training.score_table(changed, path, f"{tmp_path}/part")
+    assert part.count() == part.intersect(whole).count() > 100 and whole.count() == later.count()
+    labelled = whole.join(later.select("application_id", F.col(LABEL).alias("label")), "application_id")
+    assert ev.roc_auc(labelled).first()["auc_roc"] >= 0.85
+
+
+def test_versions_train_on_their_windows_and_score_past_requests(spark, small):
+    listed = spark.read.parquet(os.path.join(small, "model_versions.parquet"))
+    found = {row["model_version"]: row for row in versions.train_model_versions(spark, small).collect()}
+    rows = applications(spark, small)
+    for version in listed.collect():
+        own, window = found[version["model_version"]], rows.where(
+            (F.col("submitted_at") >= F.lit(version["trained_from"])) & (F.col("submitted_at") < F.lit(version["trained_until"])))
+        assert own["applications"] == window.count() and own["fraud_applications"] == window.where("is_fraud = 1").count()
+        assert own["trained"] == (0 < own["fraud_applications"] < own["applications"])
+    trained = {name for name, row in found.items() if row["trained"]}
+    tested = {row["model_version"]: row for row in versions.backtest_model_versions(spark, small).collect()}
+    assert set(tested) == trained and all(row["fraud_requests"] <= row["requests"] for row in tested.values())
+    loaded = versions.load_versions(spark, versions.versions_folder(spark, small))
+    scored = scoring.batch_score_requests(spark, small)
+    assert set(loaded) == trained and scored.where("probability is null").count() == 0
+
+
+def test_outcomes_corrected_last_count(spark):
+    day = [dt.datetime(2026, 1, d) for d in range(1, 4)]
+    rows = [(1, 1, day[0], 0), (2, 1, day[1], 1), (3, 2, day[1], 1), (4, 2, day[1], 0), (5, 3, day[0], 1), (6, 3, day[2], None), (6, 3, day[2], None)]
+    found = versions.known_outcomes(spark.createDataFrame(rows, "outcome_id long, request_id long, confirmed_at timestamp, is_fraud int"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 0)]
+
+
+def test_a_reloaded_bundle_scores_the_same(spark, small, tmp_path):
+    window = training_applications(spark, small)
+    statistics = training.FeatureStatistics.fit(window)
+    model = fit_boosted_trees(statistics.apply(window), params=BoostingParams(max_trees=5, max_depth=3))
+    model.statistics = statistics
+    model.save(f"{tmp_path}/bundle")
+    again = FraudModel.load(spark, f"{tmp_path}/bundle")
+    a, b = (m.score_applications(window, ["application_id"]) for m in (model, again))
+    assert a.exceptAll(b).count() == 0
 
 
 def test_the_neural_scorer_ranks_later_applications(spark, medium):
     scored = training.neural_scorer(spark, medium)
-    labels = training.features(spark, medium).select("application_id", F.col(LABEL).alias("label"))
+    labels = applications(spark, medium).select("application_id", F.col(LABEL).alias("label"))
     assert ev.roc_auc(scored.join(labels, "application_id")).first()["auc_roc"] >= 0.85

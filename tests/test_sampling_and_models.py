@@ -122,29 +122,3 @@ def test_request_scoring_stream_equals_batch_and_routes_versions(spark, small):
     got = {r["request_id"]: r["model_version"] for r in batch.collect()}
     assert all(got[k] == expected[k] for k in got)
     assert all(0 <= r["fraud_score"] <= 100 for r in batch.collect())
-
-
-def test_patience_rule_stops_thirty_rounds_after_the_best():
-    from ringfence.operators.stopping import patience_rule
-    curve = [(r, None, 0.5 + 0.01 * min(r, 10)) for r in range(60)]
-    assert patience_rule(curve) == (10, 40, False)
-    tied = [(r, None, 0.9 if r in (3, 7) else 0.1) for r in range(50)]
-    assert patience_rule(tied) == (3, 33, False)
-    rising = [(r, None, r / 100) for r in range(20)]
-    assert patience_rule(rising) == (19, 19, True)
-    assert patience_rule(rising, max_rounds=20) == (19, 19, False)
-
-
-def test_refits_with_the_same_seed_grow_the_same_leading_trees(spark, small):
-    from pyspark.sql import functions as F
-    from ringfence.operators.modeling import BoostingParams, fit_boosted_trees
-    from ringfence.operators.stopping import staged_probabilities
-    df = training.split_features(spark, small)
-    train = df.where("split = 'train'")
-    short = fit_boosted_trees(train, params=BoostingParams(max_trees=6, max_depth=4))
-    long = fit_boosted_trees(train, params=BoostingParams(max_trees=12, max_depth=4))
-    a = staged_probabilities(short, train, ["application_id"]).where("round = 5")
-    b = staged_probabilities(long, train, ["application_id"]).where("round = 5")
-    diff = a.join(b.withColumnRenamed("probability", "p2"), ["application_id", "round"]) \
-        .where(F.abs(F.col("probability") - F.col("p2")) > 1e-12)
-    assert diff.count() == 0
