@@ -56,6 +56,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, end
             yield from packer.close()
 
         yield from record_batches(rows(), _SCHEMA)
+        # The worker process may go on with other work.
+        tokenizer.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         pack, "doc_id long, start long, length long, token_ids binary, doc_tokens long, "

@@ -42,10 +42,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._ids) > self._max_words:
-            self._ids = {"": b""}
-        if len(self._parts) > self._max_words:
-            self._parts = {"": b""}
+        if max(len(self._ids), len(self._parts)) > self._max_words:
+            self.forget()
         known = self._ids
         missing: set[str] = set()
         for words in split:
@@ -54,6 +52,10 @@ class WordTokenizer:
         self._learn(missing)
         return [b"".join([known[word] for word in words]) for words in split]
 
+    def forget(self) -> None:
+        """Free the memory of words encoded so far."""
+        self._ids, self._parts = {"": b""}, {"": b""}
+
     def _learn(self, words: set[str]) -> None:
         parts = self._parts
         forms: dict[str, list[str]] = {}
