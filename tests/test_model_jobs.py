@@ -41,7 +41,7 @@ def test_trees_learn_and_stop_by_patience(rows):
 
 def test_spread_rows_grow_the_same_trees_as_one_task(spark, rows, tmp_path):
     """Without drawing rows, where the rows lie makes no difference.  With few values, the bins are exact."""
-    rows = rows.withColumn("features", F.transform("features", F.round)).checkpoint()
+    rows = rows.withColumn("features", F.transform("features", lambda value: F.round(value))).checkpoint()
     params = BoostingParams(max_trees=12, max_depth=3, learning_rate=0.2, subsample=1.1)
     one, _ = grow_trees(rows, 2.0, params, stop=False)
     many, _ = grow_trees(rows.repartition(4).checkpoint(), 2.0, params, stop=False)
