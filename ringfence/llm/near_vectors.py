@@ -4,8 +4,8 @@ Every vector keeps a short list of its nearest neighbours, first from vectors
 on the same side of random planes.  In each round the neighbours of a vector
 are compared with each other, since a neighbour's neighbour is likely to be one
 too.  A list that fills up with links may miss others: its vector searches again
-among vectors that it does not hang together with yet, until no list is full.  The
-vectors that hang together through links are then compared in full, block by block.
+with a list twice as long, among vectors that it does not hang together with yet,
+until no list is full.  The vectors that hang together through links are then compared in full, block by block.
 """
 
 from __future__ import annotations
@@ -42,10 +42,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
 
     Each search draws ``tables`` sets of planes, or as many more as it takes to put a
     pair at the threshold on the same side of one set with probability ``recall``.
-    The links of ``audit_rows`` vectors are then compared with those to all vectors;
-    while less than ``recall`` of a vector's links are found on average, among those
-    with few links or those with many, further planes are drawn and the search goes
-    on, at most ``max_repeats`` times.  If that is not enough, an error is raised.
+    The search is then audited in two ways.  ``audit_rows`` vectors take part along with
+    a copy turned away from them just as far as ``threshold`` allows, so lost links show even where
+    real ones are rare.  And the links of ``audit_rows`` vectors are compared with those to
+    all vectors.  While less than ``recall`` of a vector's links are found on average,
+    among those with few links or those with many, further planes are drawn and the search
+    goes on, at most ``max_repeats`` times.  If that is not enough, an error is raised.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
@@ -55,14 +57,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, neighbours: int =
     # Equal vectors are one item with a weight.
     items = usable.groupBy("embedding").agg(F.min("vec_id").alias("item"), F.count("*").alias("weight"))
     items = items.select("item", "weight", F.size("embedding").alias("size"), _packed("embedding").alias("payload")).checkpoint()
-    groups = items.select("item", F.col("item").alias("group"))
+    probes = turned_copies(items, threshold, audit_rows).checkpoint()
+    searched = items.select("item", "size", "payload").union(probes.select("probe", "size", "payload"))
+    groups = searched.select("item", F.col("item").alias("group"))
     for repeat in range(max_repeats + 1):
-        groups = _joined(items, groups, threshold, neighbours, rounds, tables, recall, repeat)
-        found = _recall(items, groups, threshold, audit_rows, neighbours)
+        groups = _joined(searched, groups, threshold, neighbours, rounds, tables, recall, repeat)
+        found = min(probe_recall(probes, groups), _recall(items, groups, threshold, audit_rows, neighbours))
         if found >= recall:
             break
     else:
         raise RuntimeError(f"only {found:.3f} of the links are found after {max_repeats} repeats; allow more tables or repeats")
+    groups = groups.join(probes.select(F.col("probe").alias("item")), "item", "left_anti")
     several = groups.groupBy("group").count().where("count > 1").select("group")
     groups = groups.join(several, "group", "left_semi").select("item", "group").checkpoint()
     linked = linked_groups(groups, items.select("item", "weight", "payload"),
@@ -109,8 +114,8 @@ def _joined(items: DataFrame, groups: DataFrame, threshold: float, neighbours: i
     """``groups`` (item, group), joined where links are found between them.
 
     A link is missed only if better ones fill the lists of both its vectors.  Those
-    vectors search again, without the members of their own group, which by then
-    holds all that filled their lists.
+    vectors search again with lists twice as long, without the members of their own
+    group, which by then holds all that filled their lists.
     """
     searching = items.join(groups, "item").select("item", "size", "payload", F.col("group").alias("team")).checkpoint()
     step = 0
@@ -128,7 +133,7 @@ def _joined(items: DataFrame, groups: DataFrame, threshold: float, neighbours: i
             "item", F.coalesce("component", "group").alias("group")).checkpoint()
         full = links.groupBy(F.col("u").alias("item")).count().where(F.col("count") >= neighbours).select("item")
         searching = searching.drop("team").join(full, "item").join(groups, "item").withColumnRenamed("group", "team").checkpoint()
-        step += 1
+        step, neighbours = step + 1, 2 * neighbours
     return groups
 
 
@@ -215,6 +220,38 @@ def _nearest(found: DataFrame, neighbours: int) -> DataFrame:
     return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).drop("rank").checkpoint()
 
 
+def turned_copies(items: DataFrame, threshold: float, rows: int) -> DataFrame:
+    """(item, probe, size, payload): copies of some ``items``, each at a cosine of just ``threshold`` to its own.
+
+    ``probe`` is the copy's own id, which no item has.
+    """
+    cosine = min(1.0, threshold + _SLACK)
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turned = []
+            for probe, payload in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist()):
+                unit = _unit([payload], np.float64)[0]
+                away = np.random.default_rng(probe % (1 << 63)).normal(size=len(unit))
+                away -= (away @ unit) * unit
+                length = np.linalg.norm(away) if len(unit) > 1 else 0.0
+                turned.append((cosine * unit + (math.sqrt(1 - cosine**2) / length * away if length else 0)).tobytes())
+            yield pa.record_batch([*batch.columns[:3], pa.array(turned, type=pa.binary())], names=batch.schema.names)
+
+    chosen = items.orderBy(F.xxhash64("item", F.lit(2))).limit(rows).select(
+        "item", F.xxhash64("item", F.lit("copy")).alias("probe"), "size", "payload")
+    free = chosen.join(items.select(F.col("item").alias("probe")), "probe", "left_anti")
+    return free.select("item", "probe", "size", "payload").mapInArrow(turn, "item long, probe long, size int, payload binary")
+
+
+def probe_recall(probes: DataFrame, groups: DataFrame) -> float:
+    """The share of ``probes`` (item, probe) that are in the group of their item."""
+    own = groups.select(F.col("item").alias("probe"), F.col("group").alias("found"))
+    both = probes.select("item", "probe").join(groups, "item").join(own, "probe")
+    share = both.agg(F.avg((F.col("group") == F.col("found")).cast("double"))).first()[0]
+    return 1.0 if share is None else share
+
+
 def _recall(items: DataFrame, groups: DataFrame, threshold: float, audit_rows: int, few: int) -> float:
     """The share of a vector's links that stay within its group, on average over some vectors that have links.
 
