@@ -12,23 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringfence.llm.batches import text_spans
 from ringfence.llm.near_texts import word_hashes
+from ringfence.operators.joins import lookup_join
 from ringfence.session import ensure_checkpoint_dir
 
-#: Words with at least this share of the corpus are looked up in every task; there are at most its inverse.
-FREQUENT_SHARE = 2.0**-18
-_WORD = np.int64(0xFFFFFFFF)
-#: Hashes of words start here; below lie the numbers of frequent words.
-_NUMBERS = 1 << 19
-_PACKET_SQL = "part int, rows int, columns array<binary>"
-#: Document, first two words, last word, count there.
-_TRIPLE = (np.int64, np.int64, np.uint32, np.int32)
-#: Document, pair, its count there, scores asked for, triples to divide, and how often others have such a triple.
-_PAIR = (np.int64, np.int64, np.int32, np.int32, np.int32, np.int32)
+_TRIPLES = pa.schema([("triple", pa.int64()), ("doc_id", pa.int64()), ("context", pa.int64()), ("word", pa.int64()),
+                      ("n", pa.int32()), ("own", pa.int32())])
+_TRIPLES_SQL = "triple long, doc_id long, context long, word long, n int, own int"
 
 
 def backoff_scores(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
@@ -40,205 +34,87 @@ def backoff_scores(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
     for it.  Null and empty texts have no words, a ``log_score`` of 0 and no mean.
     Rows with a null doc_id are left out, and repeated doc_ids count as one document.
 
-    Triples are dealt out by their hash, so each is counted in one place, where it
-    also meets the documents that hold it.  What is left to know is about one pair,
-    its count or the score to back off to, and is asked where the pair is counted.
-    Only rare words take a further shuffle to meet their counts.
+    The triples of all documents are joined to the counts of triples, then to the
+    count of one pair each: the one that begins a triple which others have, else
+    the one to back off to.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count")).checkpoint()
-    total = counts.where("word <> 0").agg(F.sum("count")).first()[0] or 1
-    # Frequent words are numbered from the most frequent one, since small numbers compress well; 0 stays the mark.
-    frequent = counts.where((F.col("count") >= total * FREQUENT_SHARE) | (F.col("word") == 0)).orderBy(
-        F.col("word") != 0, F.desc("count"), "word").toArrow()
-    names = frequent["word"].to_numpy()
-    known = spark.sparkContext.broadcast((np.sort(names), np.argsort(names)))
-    log_counts = spark.sparkContext.broadcast(np.log(np.maximum(1, frequent["count"].to_numpy())))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = 4 * partitions
-
-    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _word_triples(batches, parts, *known.value)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _word_pairs(batches, parts, *known.value)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _ask_pairs(batches, parts)
-
-    asked = texts.mapInArrow(triples, _PACKET_SQL).repartition(partitions, "part").mapInArrow(ask, _PACKET_SQL)
-    packets = texts.mapInArrow(pairs, _PACKET_SQL).union(asked).repartition(partitions, "part")
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _score_pairs(batches, log_counts.value, np.log(backoff), np.log(total))
-
-    # Rows without a word are complete; their keys, below 0, spread them over the partitions.
-    scored = packets.mapInArrow(score, "word long, doc_id long, n int, score double, n_words long")
-    full = scored.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum("n_words").alias("n_words"),
-        F.sum(F.col("score") + F.coalesce(F.col("n") * F.log("count"), F.lit(0.0))).alias("log_score"))
-    return texts.select("doc_id").distinct().join(full, "doc_id", "left").select(
+    triples = texts.mapInArrow(_document_triples, _TRIPLES_SQL)
+    if texts.groupBy("doc_id").count().where("count > 1").limit(1).count():
+        once = triples.groupBy("triple", "doc_id", "context", "word").agg(F.sum("n").alias("n"))
+        triples = once.withColumn("own", F.sum("n").over(Window.partitionBy("doc_id", _last_pair())))
+    words = triples.groupBy("word").agg(F.sum("n").alias("count"), F.sum(F.when(F.col("context") == 0, F.col("n"))).alias("begins")).checkpoint()
+    total, begins = words.agg(F.coalesce(F.sum("count"), F.lit(1)), F.coalesce(F.sum("begins"), F.lit(1))).first()
+
+    # Only triples of several documents can be evidence for one of them.
+    triple_counts = triples.where("context <> 0").groupBy("triple").agg(
+        F.sum("n").alias("count"), F.count("*").alias("holders")).where("holders > 1").drop("holders")
+    others = F.coalesce(F.col("count") - F.col("n"), F.lit(0))
+    asked = triples.join(triple_counts, "triple", "left").select(
+        "doc_id", "n", "own", others.alias("others"), F.when(others > 0, F.col("context")).otherwise(_last_pair()).alias("pair"))
+
+    score = F.when(F.col("others") > 0, F.log("others") - F.log("count")).otherwise(
+        F.when(F.col("count") > F.col("own"), F.log(F.col("count") - F.col("own")) - F.log("first_count"))
+        .otherwise(F.log("last_count") + float(np.log(backoff) - np.log(total)))
+        # Only the first word of a text has no triple to back off from.
+        + F.when(_first(F.col("pair")) == 0, 0.0).otherwise(float(np.log(backoff))))
+    scored = asked.join(_pair_counts(triples, words, begins), "pair").groupBy("doc_id").agg(
+        F.sum("n").alias("n_words"), F.sum(F.col("n") * score).alias("log_score"))
+    return texts.select("doc_id").distinct().join(scored, "doc_id", "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
         (F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
 
 
-def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of the words, and each text's first place; 0 stands for the beginning of a text."""
-    hashes, first = word_hashes([text or "" for text in texts])
-    words = (hashes >> np.uint64(32)).astype(np.int64)
-    return np.where(words < _NUMBERS, words | (1 << 31), words), first
+def _pair_counts(triples: DataFrame, words: DataFrame, begins: int) -> DataFrame:
+    """(pair, count, first_count, last_count): how often each pair of words occurs, and each of its words."""
+    pairs = triples.groupBy(_last_pair().alias("pair")).agg(F.sum("n").alias("count")).select(
+        "pair", "count", _first(F.col("pair")).alias("first"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("last"))
+    with_last = lookup_join(pairs, words.select(F.col("word").alias("last"), F.col("count").alias("last_count")), "last")
+    # The mark that begins texts is no word; it occurs once in each.
+    with_first = lookup_join(with_last, words.select(F.col("word").alias("first"), F.col("count").alias("first_count")), "first")
+    return with_first.select("pair", "count", F.coalesce("first_count", F.lit(begins)).alias("first_count"), "last_count")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last in text_spans(batch.column(1)):
-            words, starts = _words(batch.column(1)[first:last].to_pylist())
-            found, counts = np.unique(words, return_counts=True)
-            texts = int((np.diff(starts) > 0).sum())
-            yield pa.record_batch({"word": pa.array(np.append(found, 0)), "n": pa.array(np.append(counts, texts))})
-
-
-def _deal(keys: np.ndarray, columns: list[np.ndarray], types: tuple, parts: int) -> pa.RecordBatch:
-    """Rows in one packet for each part that their keys fall to; the first column, the document, is in order."""
-    part = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(parts)
-    order = np.argsort(part.astype(np.int32), kind="stable")
-    there, first = np.unique(part[order], return_index=True)
-    columns = [c[order].astype(t) for c, t in zip(columns, types)]
-    packets = []
-    for a, b in zip(first.tolist(), [*first[1:].tolist(), len(order)]):
-        # Steps between documents are small numbers, which compress well.
-        packets.append([_packed(c) for c in (np.diff(columns[0][a:b], prepend=0), *[c[a:b] for c in columns[1:]])])
-    rows = np.diff(np.append(first, len(order))).astype(np.int32)
-    return pa.record_batch({"part": pa.array(there.astype(np.int32)), "rows": pa.array(rows), "columns": pa.array(packets, type=pa.list_(pa.binary()))})
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers compressed with their lowest bytes side by side, then the next ones and so on."""
-    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpacked(data: bytes, rows: int, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    plain = pa.decompress(data, decompressed_size=rows * size, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(plain, dtype=np.uint8).reshape(size, rows).T).view(kind).ravel()
-
-
-def _gather(batches: Iterator[pa.RecordBatch], types: tuple) -> list[np.ndarray]:
-    """The columns of all packets."""
-    found = [[np.zeros(0, dtype=t)] for t in types]
-    for batch in batches:
-        for rows, packet in zip(batch.column(1).to_pylist(), batch.column(2)):
-            for column, values, kind in zip(found, packet, types):
-                column.append(_unpacked(values.as_py(), rows, kind))
-            found[0][-1] = np.cumsum(found[0][-1])
-    return [np.concatenate(column) for column in found]
+def _last_pair() -> Column:
+    """The last two words of a triple."""
+    return F.shiftleft("context", 32).bitwiseOR(F.col("word"))
 
 
-def _per_document(keys: np.ndarray, docs: np.ndarray, numbers: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The first place of each key and document, in the order of keys, and the sums of its numbers."""
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])]))
-    return order[new], [np.add.reduceat(n[order], new, dtype=np.float64 if n.dtype.kind == "f" else np.int64) for n in numbers]
+def _first(pair: Column) -> Column:
+    return F.shiftrightunsigned(pair, 32)
 
 
-def _totals(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """For each row the sum over all rows of its key; equal keys lie side by side."""
-    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return np.repeat(np.add.reduceat(n, new), np.diff(np.append(new, len(keys))))
+def _document_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct triples: a key, the first two words, the last one, how often the text has
+    the triple, and how often its last pair.
 
-
-def _triple_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    mixed = (context.astype(np.uint64) ^ (context.astype(np.uint64) >> np.uint64(29))) * np.uint64(0x7FB5D329728EA185)
-    return (mixed ^ (mixed >> np.uint64(32))) + word.astype(np.uint64) * np.uint64(0x81DADEF4BC2DD44D)
-
-
-def _texts_words(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For the words of many texts: the document, the word, the one before and whether it is the text's first."""
+    Words are 32-bit hashes and 0 is the mark before a text; its first word follows two.
+    """
     for batch in batches:
-        for first, last in text_spans(batch.column(1)):
-            words, starts = _words(batch.column(1)[first:last].to_pylist())
-            if len(words):
-                at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-                words = np.where(frequent[at] == words, numbers[at], words)
-                begins = np.zeros(len(words), dtype=bool)
-                begins[starts[:-1][np.diff(starts) > 0]] = True
-                before = np.where(begins, 0, np.concatenate([[0], words[:-1]]))
-                ids = batch.column(0)[first:last].to_numpy()
-                yield np.repeat(ids, np.diff(starts)), words, before, begins
-
-
-def _word_triples(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray,
-                  numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct triples and how often it has them; a text's first word ends none."""
-    for docs, words, before, begins in _texts_words(batches, frequent, numbers):
-        context = (np.concatenate([[0], before[:-1]]) << 32) | before
-        docs, words, context = docs[~begins], words[~begins], context[~begins]
-        if len(docs):
-            at, (n,) = _per_document(_triple_keys(context, words), docs, [np.ones(len(docs), dtype=np.int32)])
-            order = np.argsort(docs[at], kind="stable")
+        for first, last in text_spans(batch.column(1), 1 << 20):
+            hashes, starts = word_hashes([text or "" for text in batch.column(1)[first:last].to_pylist()])
+            if not len(hashes):
+                continue
+            words = np.maximum(1, hashes >> np.uint64(32)).astype(np.int64)
+            begins = np.zeros(len(words), dtype=bool)
+            begins[starts[:-1][np.diff(starts) > 0]] = True
+            before = np.where(begins, 0, np.concatenate([[0], words[:-1]]))
+            context = np.where(begins, 0, (np.concatenate([[0], before[:-1]]) << 32) | before)
+            text = np.repeat(np.arange(last - first), np.diff(starts))
+            _, pair, own = np.unique(_mixed(before, words, text), return_inverse=True, return_counts=True)
+            _, at, n = np.unique(_mixed(context, words, text), return_index=True, return_counts=True)
+            order = np.argsort(at)
             at, n = at[order], n[order]
-            yield _deal(_triple_keys(context[at], words[at]), [docs[at], context[at], words[at], n], _TRIPLE, parts)
-
-
-def _word_pairs(batches: Iterator[pa.RecordBatch], parts: int, frequent: np.ndarray,
-                numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct pairs and how often it has them; those that begin a text are asked for their score."""
-    for docs, words, before, begins in _texts_words(batches, frequent, numbers):
-        pairs = (before << 32) | words
-        at, (n, asked) = _per_document(pairs, docs, [np.ones(len(docs), dtype=np.int32), begins])
-        order = np.argsort(docs[at], kind="stable")
-        at, n, asked = at[order], n[order], asked[order]
-        yield _deal(pairs[at], [docs[at], pairs[at], n, asked, np.zeros(len(at)), np.zeros(len(at))], _PAIR, parts)
-
-
-def _ask_pairs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """What each document has to know about pairs to score its triples.
-
-    A triple that others have is divided by the count of its first pair; else the
-    score of its last pair decides.
-    """
-    docs, context, words, n = _gather(batches, _TRIPLE)
-    if not len(docs):
-        return
-    keys = _triple_keys(context, words)
-    at, (n,) = _per_document(keys, docs, [n])
-    others = _totals(keys[at], n) - n
-    docs, context, words = docs[at], context[at], words[at].astype(np.int64)
-    seen = others > 0
-    pairs = np.where(seen, context, ((context & _WORD) << 32) | words)
-    order = np.argsort(docs, kind="stable")
-    columns = [docs, pairs, np.zeros_like(n), np.where(seen, 0, n), np.where(seen, n, 0), others]
-    yield _deal(pairs[order], [c[order] for c in columns], _PAIR, parts)
-
-
-def _score_pairs(batches: Iterator[pa.RecordBatch], log_counts: np.ndarray, log_backoff: float,
-                 log_total: float) -> Iterator[pa.RecordBatch]:
-    """What the pairs of one partition give to each document, and the rare words that are still to be looked up."""
-    docs, pairs, n, asked, divided, others = _gather(batches, _PAIR)
-    if not len(docs):
-        return
-    given = divided * np.log(np.maximum(1, others))
-    at, (n, asked, divided, given) = _per_document(pairs, docs, [n, asked, divided, given])
-    docs, pairs = docs[at], pairs[at]
-    counts = _totals(pairs, n)
-    others = counts - n
-    seen = others > 0
-    # A pair that others have is divided by the count of its first word; else the second word decides.
-    word = np.where(seen, (pairs >> 32) & _WORD, pairs & _WORD)
-    sign = np.where(seen, -1, 1) * asked
-    score = given - divided * np.log(counts) + asked * np.where(seen, np.log(np.maximum(1, others)), log_backoff - log_total)
-    # Only the first word of a text has no triple to back off from.
-    score += np.where((pairs >> 32) & _WORD == 0, 0, asked) * log_backoff
-    found = word < _NUMBERS
-    score[found] += sign[found] * log_counts[word[found]]
-    ids, doc = np.unique(docs, return_inverse=True)
-    rare = ~found & (asked > 0)
-    keys = np.concatenate([-1 - (np.arange(len(ids), dtype=np.int64) * 7919 + ids) % (1 << 40), word[rare]])
-    yield pa.record_batch({
-        "word": pa.array(keys), "doc_id": pa.array(np.concatenate([ids, docs[rare]])),
-        "n": pa.array(np.concatenate([np.zeros(len(ids)), sign[rare]]).astype(np.int32)),
-        "score": pa.array(np.concatenate([np.bincount(doc, score), np.zeros(int(rare.sum()))])),
-        "n_words": pa.array(np.concatenate([np.bincount(doc, n), np.zeros(int(rare.sum()))]).astype(np.int64))})
+            ids = batch.column(0)[first:last].to_numpy()
+            columns = [_mixed(context[at], words[at]), ids[text[at]], context[at], words[at], n, own[pair[at]]]
+            yield pa.record_batch([pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, _TRIPLES)], schema=_TRIPLES)
+
+
+def _mixed(*columns: np.ndarray) -> np.ndarray:
+    """One 64-bit hash of each row of the columns."""
+    keys = np.zeros(len(columns[0]), dtype=np.uint64)
+    for column in columns:
+        keys = (keys ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    return keys.view(np.int64)
