@@ -20,9 +20,9 @@ from ringfence.llm.near_texts import word_hashes
 from ringfence.operators.joins import lookup_join
 from ringfence.session import ensure_checkpoint_dir
 
-_TRIPLES = pa.schema([("triple", pa.int64()), ("doc_id", pa.int64()), ("context", pa.int64()), ("word", pa.int64()),
-                      ("n", pa.int32()), ("own", pa.int32())])
-_TRIPLES_SQL = "triple long, doc_id long, context long, word long, n int, own int"
+#: What neighbouring rows have in common comes last, side by side, so that shuffled rows compress well.
+_TRIPLES = pa.schema([("context", pa.int64()), ("word", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int32()), ("own", pa.int32())])
+_TRIPLES_SQL = "context long, word long, doc_id long, n int, own int"
 
 
 def backoff_scores(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
@@ -42,17 +42,17 @@ def backoff_scores(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     triples = texts.mapInArrow(_document_triples, _TRIPLES_SQL)
     if texts.groupBy("doc_id").count().where("count > 1").limit(1).count():
-        once = triples.groupBy("triple", "doc_id", "context", "word").agg(F.sum("n").alias("n"))
+        once = triples.groupBy("context", "word", "doc_id").agg(F.sum("n").alias("n"))
         triples = once.withColumn("own", F.sum("n").over(Window.partitionBy("doc_id", _last_pair())))
     words = triples.groupBy("word").agg(F.sum("n").alias("count"), F.sum(F.when(F.col("context") == 0, F.col("n"))).alias("begins")).checkpoint()
     total, begins = words.agg(F.coalesce(F.sum("count"), F.lit(1)), F.coalesce(F.sum("begins"), F.lit(1))).first()
 
     # Only triples of several documents can be evidence for one of them.
-    triple_counts = triples.where("context <> 0").groupBy("triple").agg(
+    triple_counts = triples.where("context <> 0").groupBy("context", "word").agg(
         F.sum("n").alias("count"), F.count("*").alias("holders")).where("holders > 1").drop("holders")
     others = F.coalesce(F.col("count") - F.col("n"), F.lit(0))
-    asked = triples.join(triple_counts, "triple", "left").select(
-        "doc_id", "n", "own", others.alias("others"), F.when(others > 0, F.col("context")).otherwise(_last_pair()).alias("pair"))
+    asked = triples.join(triple_counts, ["context", "word"], "left").select(
+        F.when(others > 0, F.col("context")).otherwise(_last_pair()).alias("pair"), others.alias("others"), "doc_id", "n", "own")
 
     score = F.when(F.col("others") > 0, F.log("others") - F.log("count")).otherwise(
         F.when(F.col("count") > F.col("own"), F.log(F.col("count") - F.col("own")) - F.log("first_count"))
@@ -86,8 +86,8 @@ def _first(pair: Column) -> Column:
 
 
 def _document_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct triples: a key, the first two words, the last one, how often the text has
-    the triple, and how often its last pair.
+    """Each text's distinct triples: the first two words, the last one, how often the text has the
+    triple, and how often its last pair.
 
     Words are 32-bit hashes and 0 is the mark before a text; its first word follows two.
     """
@@ -107,7 +107,7 @@ def _document_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             order = np.argsort(at)
             at, n = at[order], n[order]
             ids = batch.column(0)[first:last].to_numpy()
-            columns = [_mixed(context[at], words[at]), ids[text[at]], context[at], words[at], n, own[pair[at]]]
+            columns = [context[at], words[at], ids[text[at]], n, own[pair[at]]]
             yield pa.record_batch([pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, _TRIPLES)], schema=_TRIPLES)
 
 
