@@ -7,7 +7,6 @@ stream, processes every file available now, and returns its result table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,13 +28,6 @@ def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or new_output_dir(spark, name)
 
 
-def _counters(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def stream_inference_metrics(spark: SparkSession, folder: str, work_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals and score histogram of served predictions since the stream began."""
@@ -43,7 +35,7 @@ def stream_inference_metrics(spark: SparkSession, folder: str, work_dir: str | N
     mon.use_rocksdb_state(spark)
     stream = stream_files(spark, folder, "prediction_log", max_files_per_trigger)
     mon.run_to_end(mon.running_totals(stream, f"{work}/totals", f"{work}/checkpoint"))
-    counters = _counters(spark, f"{work}/totals", COUNTER_SCHEMA)
+    counters = mon.latest_totals(spark, f"{work}/totals", COUNTER_SCHEMA)
     if counters.isEmpty():
         counters = spark.createDataFrame([(0, 0, 0, 0, 0, 0, 0)], COUNTER_SCHEMA)
     return finish_totals(counters, [], with_distribution=True)
@@ -59,7 +51,7 @@ def stream_metrics_by_activation(spark: SparkSession, folder: str, work_dir: str
     mon.run_to_end(mon.per_activation_totals(stream, activations, f"{work}/totals",
                                              f"{work}/checkpoint"))
     schema = T.StructType([T.StructField("activation_id", T.LongType()), *COUNTER_SCHEMA.fields])
-    counters = _counters(spark, f"{work}/totals", schema)
+    counters = mon.latest_totals(spark, f"{work}/totals", schema)
     joined = activations.select("activation_id", "model_version").join(
         counters, "activation_id", "left").na.fill(0, subset=[f.name for f in COUNTER_SCHEMA])
     return finish_totals(joined, ["activation_id", "model_version"], with_distribution=False)

@@ -7,9 +7,12 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from ringfence.plans import streams
 from ringfence.plans.oracles import reference_sql
+from ringfence.streaming.monitoring import latest_totals, publish_totals
 from tests.compare import assert_same_rows, duckdb_views
 
 
@@ -59,3 +62,19 @@ def test_ingestion_survives_a_restart(spark, odd):
 def test_velocity_counters_survive_a_restart(spark, odd):
     result = _run_in_installments(spark, odd, "application_log", streams.stream_velocity_counters)
     assert_same_rows(result, duckdb_views(odd), reference_sql("trailing_counts"))
+
+
+def test_readers_see_whole_versions_of_totals_or_an_error(spark, tmp_path):
+    path, schema = str(tmp_path / "totals"), "total_predictions long"
+    read = lambda: [row.total_predictions for row in latest_totals(spark, path, schema).collect()]
+    assert read() == []
+    write = publish_totals(path)
+    for batch_id, total in [(0, 5), (10, 7), (9, 6), (10, 7)]:
+        write(spark.createDataFrame([(total,)], schema), batch_id)
+    assert read() == [7]
+    # A version that was written but not recorded, as after a failure, does not count.
+    spark.createDataFrame([(99,)], schema).write.parquet(f"{path}/11-unfinished")
+    assert read() == [7]
+    spark.createDataFrame([(12, "12-lost")], "batch_id long, version string").write.mode("append").parquet(f"{path}/versions")
+    with pytest.raises(AnalysisException):
+        read()
