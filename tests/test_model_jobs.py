@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ringfence.operators import boosting
 from ringfence.operators import evaluation as ev
 from ringfence.operators.asof import latest_before
 from ringfence.operators.boosting import BoostingParams, TreeEnsemble, grow_trees
@@ -50,6 +51,28 @@ def test_spread_rows_grow_the_same_trees_as_one_task(spark, rows, tmp_path):
         assert np.array_equal(one.features, other.features) and np.allclose(one.leaves, other.leaves)
 
 
+def test_more_trees_need_no_more_jobs_below_a_million_rows(spark):
+    rows = spark.range(250_000).selectExpr("id application_id", "id % 61 age", "cast(id % 61 > 40 as int) is_fraud").checkpoint()
+
+    def jobs(trees: int) -> int:
+        spark.sparkContext.setJobGroup(f"{trees} trees", "")
+        fit_boosted_trees(rows, params=BoostingParams(max_trees=trees, max_depth=2))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{trees} trees"))
+
+    assert jobs(1) == jobs(9)
+
+
+def test_only_the_best_cuts_of_spread_rows_are_collected(rows):
+    params = BoostingParams(max_depth=3)
+    edges = boosting._bin_edges(rows, params.max_bins)
+    one, many = (boosting._binned(part, edges) for part in (rows, rows.repartition(4).checkpoint()))
+    spread = boosting._SpreadRows(many, 1.0, params)
+    tree = TreeEnsemble(np.zeros((1, 7), dtype=np.int64), np.full((1, 7), np.inf), np.zeros((1, 8)))
+    found = spread.splits(0, tree, 0, np.ones(1, dtype=bool), np.arange(3))
+    spread.close()
+    assert one.count() == 1 and many.count() == 4 and found.shape == (3, 4, 1)
+
+
 def test_latest_entry_before_equals_a_plain_search(spark):
     draw, start = np.random.default_rng(3), dt.datetime(2026, 1, 1)
     history = [(i, start + dt.timedelta(hours=int(h)), f"v{i}") for i, h in enumerate(draw.integers(0, 900, 40))]
