@@ -112,6 +112,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_all_texts_of_a_language_decide_what_is_typical(spark):
+    """Five made-up texts with 8,000 copies each."""
+    texts = ["kala maja sula", "majasu kolula", "lara sumu kola", "kola kola raba su", "kolu"]
+    distinct = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("aa"))
+    models = learn_languages(distinct.crossJoin(spark.range(8000)).drop("id"))
+    entropy = sorted(row.cross_entropy for row in identify_languages(distinct, models).collect())
+    assert len(set(entropy)) == 5 and math.isclose(models.limits[0], 2 * entropy[4] - entropy[2])
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a>Home</a></nav>"
             "<div class='promo'>Buy</div><article><h1>A &amp;  b</h1><p><b>One <i>two</i><br><p>Three&nbsp;%d</article>"
@@ -303,6 +312,15 @@ def test_personal_data_in_common_loose_forms_is_added(spark):
     assert not wrong
 
 
+def test_rare_personal_data_teaches_among_many_other_numbers(spark):
+    """Made-up numbers: a few phone numbers and addresses among many card numbers with a wrong check digit."""
+    few = [f"river +1 (212) 555-01{i} and stone" for i in range(10, 50)]
+    many = spark.range(30_000).select(F.lit("no 41111111111112").alias("text"))
+    trees = learn_spans(spark.createDataFrame([(text,) for text in few], "text string").union(many))
+    asked = spark.createDataFrame([(1, "river (212) 555-0177 and stone"), (2, "no 41111111111112")], "doc_id long, text string")
+    assert {row.doc_id: len(row.added) for row in find_spans(asked, trees).collect()} == {1: 1, 2: 0}
+
+
 def test_backoff_scores_equal_plain_counts(docs, texts):
     split = [re.findall(r"[^\x00-\x20]+", (text or "").lower()) for text in texts]
     single, pairs, triples = collections.Counter(w for words in split for w in words), collections.Counter(), collections.Counter()
