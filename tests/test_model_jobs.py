@@ -62,6 +62,15 @@ def test_more_trees_need_no_more_jobs_below_a_million_rows(spark):
     assert jobs(1) == jobs(9)
 
 
+def test_statistics_of_features_do_not_read_the_extract_again(spark, small, monkeypatch):
+    """Copies are dropped once, before the statistics that each read all applications."""
+    seen = []
+    monkeypatch.setattr(training, "_TABLES", {})
+    monkeypatch.setattr(training, "feature_table", lambda df: seen.append(df) or df)
+    assert training.features(spark, small).count() == applications(spark, small).count()
+    assert seen[0].inputFiles() == []
+
+
 def test_only_the_best_cuts_of_spread_rows_are_collected(rows):
     params = BoostingParams(max_depth=3)
     edges = boosting._bin_edges(rows, params.max_bins)
