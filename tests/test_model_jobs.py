@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -71,6 +72,12 @@ def test_statistics_of_features_do_not_read_the_extract_again(spark, small, monk
     assert seen[0].inputFiles() == []
 
 
+def test_both_feature_sets_are_fitted_side_by_side(spark, small, monkeypatch):
+    fit, together = training.split_model, threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(training, "split_model", lambda *args: together.wait() >= 0 and fit(*args))
+    assert [row["feature_set"] for row in training.leakage_ablation(spark, small).collect()] == ["full", "leak_free"]
+
+
 def test_only_the_best_cuts_of_spread_rows_are_collected(rows):
     params = BoostingParams(max_depth=3)
     edges = boosting._bin_edges(rows, params.max_bins)
