@@ -78,6 +78,18 @@ def test_both_feature_sets_are_fitted_side_by_side(spark, small, monkeypatch):
     assert [row["feature_set"] for row in training.leakage_ablation(spark, small).collect()] == ["full", "leak_free"]
 
 
+def test_the_exported_extract_is_parsed_once_for_all_versions(spark, small, monkeypatch, tmp_path):
+    seen = []
+
+    def train(extract, version, out_dir):
+        seen.append(extract.inputFiles())
+        return version["model_version"], version["family"], 0, 0, False, None, None, None, None
+
+    monkeypatch.setattr(versions, "_train", train)
+    versions.train_model_versions(spark, small, f"{tmp_path}/versions")
+    assert len(seen) > 1 and not any(seen)
+
+
 def test_only_the_best_cuts_of_spread_rows_are_collected(rows):
     params = BoostingParams(max_depth=3)
     edges = boosting._bin_edges(rows, params.max_bins)
