@@ -350,6 +350,22 @@ def test_backoff_takes_rows_of_one_id_as_one_document(spark):
     assert found[1].n_words == 5 and math.isclose(found[1].log_score, expected) and set(found) == {1, 2}
 
 
+def test_backoff_scores_move_few_bytes_for_each_word(spark):
+    """Word triples as rows take several times the room of the texts, so they have to travel packed."""
+    choose = random.Random(9)
+    known = [f"{choose.choice(WORDS)}{i}" for i in range(3000)]
+    docs = spark.createDataFrame([(i, " ".join(choose.choices(known, k=300))) for i in range(1000)], "doc_id long, text string")
+
+    def written() -> int:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()))
+
+    before = written()
+    scores = backoff_scores(docs)
+    assert scores.agg(F.sum("n_words")).first()[0] > 0
+    assert written() - before < 4 * docs.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert pack_documents(none, _file("word_bpe_49k.json")).count() == 0
