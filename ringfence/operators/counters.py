@@ -8,17 +8,18 @@ Every counter is computed so that no task ever holds all events of one key:
   24-hour look-back never reaches further than the previous bucket, so the
   counts are exact while a key that holds a third of the log is still spread
   over one task per day.
-* Running counts in (ts, id) order (``running_count``, ``distinct_so_far``,
-  ``known_before``) use the bucketed prefix sums of ``ordering``: a key has at
-  most one total per minute, the prefix is taken on those totals, and the
-  row-level window runs within (key, minute).
+* Running counts in (ts, id) order (``running_count``, ``distinct_so_far``)
+  take one window per key, as most keys have few rows.  Keys that may have many,
+  and all those of ``known_before``, use the bucketed prefix sums of ``ordering``:
+  a key has at most one total per minute, the prefix is taken on those totals,
+  and the row-level window runs within (key, minute).
 
 Rows with a null key get null counters and are never matched to each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from ringfence.operators.ordering import running_totals
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+#: Keys are dealt into so many groups; those of a group with more rows than this may be large.
+KEY_GROUPS = 1 << 16
+LARGE_GROUP_ROWS = 200_000
 
 
 def _minute_bucket(ts: str) -> Column:
@@ -63,6 +67,32 @@ def trailing_counts(df: DataFrame, key: str, ts: str,
     return staged.join(counts, on=[key, at], how="left").drop(at)
 
 
+def _by_size(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys that surely have few rows, and those of all other keys.
+
+    Rows are counted by groups of keys, so that only a few counts are shuffled.
+    """
+    group = F.pmod(F.hash(key), F.lit(KEY_GROUPS))
+    large = F.broadcast(df.groupBy(group.alias("_rf_large")).count().where(F.col("count") > LARGE_GROUP_ROWS).select("_rf_large"))
+    return tuple(df.join(large, group == F.col("_rf_large"), how) for how in ("left_anti", "left_semi"))
+
+
+def _window_totals(df: DataFrame, key: str, ts: str, tiebreak: str, values: Mapping[str, Column],
+                   inclusive: bool = True) -> DataFrame:
+    """As ``running_totals``, by one window for each key; rows without a ts count, but are left out."""
+    window = Window.partitionBy(key).orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    return df.select("*", *[F.coalesce(F.sum(value).over(window), F.lit(0)).alias(name)
+                            for name, value in values.items()]).where(F.col(ts).isNotNull())
+
+
+def _with_unkeyed(df: DataFrame, key: str, parts: Sequence[DataFrame], names: Sequence[str]) -> DataFrame:
+    """The rows of all parts with their counts, and those of ``df`` that have no key."""
+    out = df.where(F.col(key).isNull()).select(*df.columns, *[F.lit(None).cast("long").alias(n) for n in names])
+    for part in parts:
+        out = out.unionByName(part.select(*df.columns, *[F.col(n).cast("long").alias(n) for n in names]))
+    return out
+
+
 def running_count(df: DataFrame, key: str, ts: str, tiebreak: str, name: str,
                   inclusive: bool = True, values: Mapping[str, Column] | None = None) -> DataFrame:
     """Add running sums per non-null ``key`` in (ts, tiebreak) order.
@@ -71,13 +101,10 @@ def running_count(df: DataFrame, key: str, ts: str, tiebreak: str, name: str,
     column ``name`` counting rows).  Null keys give nulls.
     """
     values = dict(values or {name: F.lit(1)})
-    keyed = df.where(F.col(key).isNotNull())
-    ranked = running_totals(keyed, [key], [F.col(ts), F.col(tiebreak)], _minute_bucket(ts),
-                            values, inclusive=inclusive)
-    ranked = ranked.select(*df.columns, *[F.col(n).cast("long").alias(n) for n in values])
-    unkeyed = df.where(F.col(key).isNull()).select(
-        *df.columns, *[F.lit(None).cast("long").alias(n) for n in values])
-    return ranked.unionByName(unkeyed)
+    small, large = _by_size(df.where(F.col(key).isNotNull()), key)
+    return _with_unkeyed(df, key, [
+        _window_totals(small, key, ts, tiebreak, values, inclusive),
+        running_totals(large, [key], [F.col(ts), F.col(tiebreak)], _minute_bucket(ts), values, inclusive=inclusive)], list(values))
 
 
 def distinct_so_far(df: DataFrame, key: str, member: str, ts: str, tiebreak: str,
@@ -85,23 +112,30 @@ def distinct_so_far(df: DataFrame, key: str, member: str, ts: str, tiebreak: str
     """Add the number of distinct ``member`` values, other than the row's own, among rows
     of the same ``key`` at or before it in (ts, tiebreak) order.
 
-    Each (key, member) pair's first row is found by a grouped minimum (a
-    partial aggregate, so a hot pair costs one row per task), flagged, and
-    the flags are summed as a running total per key.
+    Each (key, member) pair's first row is flagged, and the flags are summed as a
+    running total per key.  Among the rows of small keys, which are together
+    already, a window finds it; for large keys a grouped minimum does (a partial
+    aggregate, so a hot pair costs one row per task).
     """
-    first = (df.where(F.col(key).isNotNull() & F.col(member).isNotNull())
-               .groupBy(key, member)
-               .agg(F.min(F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i")))
-                    .alias("_rf_first")))
-    flagged = df.join(first, on=[key, member], how="left")
+    small, large = _by_size(df.where(F.col(key).isNotNull()), key)
+    sighting = F.row_number().over(Window.partitionBy(key, member).orderBy(ts, tiebreak))
+    is_first = (sighting == 1) & F.col(member).isNotNull() & F.col(ts).isNotNull() & F.col(tiebreak).isNotNull()
+    small = small.repartition(key).withColumn("_rf_new", is_first.cast("long"))
+
+    first = (large.where(F.col(member).isNotNull())
+                  .groupBy(key, member)
+                  .agg(F.min(F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i")))
+                       .alias("_rf_first")))
     is_first = (F.col("_rf_first.t") == F.col(ts)) & (F.col("_rf_first.i") == F.col(tiebreak))
-    flagged = flagged.withColumn("_rf_new", F.coalesce(is_first, F.lit(False)).cast("long"))
-    out = running_count(flagged.drop("_rf_first"), key, ts, tiebreak, name,
-                        values={name: F.col("_rf_new")})
+    large = large.join(first, on=[key, member], how="left").withColumn("_rf_new", F.coalesce(is_first, F.lit(False)).cast("long"))
+    values = {name: F.col("_rf_new")}
+    out = _with_unkeyed(df, key, [
+        _window_totals(small, key, ts, tiebreak, values),
+        running_totals(large, [key], [F.col(ts), F.col(tiebreak)], _minute_bucket(ts), values)], [name])
     seen_self = F.when(F.col(member).isNotNull(), F.lit(1)).otherwise(F.lit(0))
     # greatest() skips nulls, so a null key's null count is kept explicitly.
     others = F.when(F.col(name).isNotNull(), F.greatest(F.col(name) - seen_self, F.lit(0)))
-    return out.withColumn(name, others.cast("long")).drop("_rf_new")
+    return out.withColumn(name, others.cast("long"))
 
 
 def known_before(df: DataFrame, row_id: str, at: str, known_at: str, label: str,

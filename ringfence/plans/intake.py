@@ -48,16 +48,23 @@ def add_trailing_counts(events: DataFrame) -> DataFrame:
     })
 
 
-def add_reuse_counts(events: DataFrame) -> DataFrame:
-    out = counters.running_count(events, "device_id", ORDER_TS, TIEBREAK, "device_reuse_count")
-    return counters.running_count(out, "ip_address", ORDER_TS, TIEBREAK, "ip_reuse_count")
+def reuse_by_application(events: DataFrame) -> DataFrame:
+    return _side_by_side(*[
+        counters.running_count(events.select(TIEBREAK, ORDER_TS, key), key, ORDER_TS, TIEBREAK, name).select(TIEBREAK, name)
+        for key, name in (("device_id", "device_reuse_count"), ("ip_address", "ip_reuse_count"))])
 
 
-def add_shared_identity_counts(events: DataFrame) -> DataFrame:
-    out = counters.distinct_so_far(events, "device_id", APPLICANT, ORDER_TS, TIEBREAK,
-                                   "shared_device_with_other_iin_count")
-    return counters.distinct_so_far(out, "ip_address", APPLICANT, ORDER_TS, TIEBREAK,
-                                    "shared_ip_with_other_iin_count")
+def shared_identity_by_application(events: DataFrame) -> DataFrame:
+    return _side_by_side(*[
+        counters.distinct_so_far(events.select(TIEBREAK, ORDER_TS, APPLICANT, key), key, APPLICANT, ORDER_TS, TIEBREAK, name).select(TIEBREAK, name)
+        for key, name in (("device_id", "shared_device_with_other_iin_count"), ("ip_address", "shared_ip_with_other_iin_count"))])
+
+
+def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Two counters of the same applications.  Each is computed from the events alone: one on
+    top of the other would compute the first again for every branch of the second."""
+    right = right.withColumnRenamed(TIEBREAK, "_rf_id")
+    return left.join(right, F.col(TIEBREAK).eqNullSafe(F.col("_rf_id"))).drop("_rf_id")
 
 
 def add_prior_history(events: DataFrame) -> DataFrame:
@@ -75,14 +82,13 @@ def trailing_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reuse_counts(spark: SparkSession, folder: str) -> DataFrame:
     events = counter_input(spark, folder, "application_id", "ts", "device_id", "ip_address")
-    return add_reuse_counts(events).select("application_id", "device_reuse_count", "ip_reuse_count")
+    return reuse_by_application(events)
 
 
 def shared_identity_counts(spark: SparkSession, folder: str) -> DataFrame:
     events = counter_input(spark, folder, "application_id", "ts", APPLICANT, "device_id",
                            "ip_address")
-    return add_shared_identity_counts(events).select(
-        "application_id", "shared_device_with_other_iin_count", "shared_ip_with_other_iin_count")
+    return shared_identity_by_application(events)
 
 
 def prior_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,11 +116,7 @@ def counter_features(events: DataFrame) -> DataFrame:
     key = "application_id"
     trailing = add_trailing_counts(events.select(key, ORDER_TS, APPLICANT)).select(
         key, "multiple_applications_last_1h", "multiple_applications_last_24h")
-    reuse = add_reuse_counts(events.select(key, ORDER_TS, "device_id", "ip_address")).select(
-        key, "device_reuse_count", "ip_reuse_count")
-    shared = add_shared_identity_counts(
-        events.select(key, ORDER_TS, APPLICANT, "device_id", "ip_address")).select(
-        key, "shared_device_with_other_iin_count", "shared_ip_with_other_iin_count")
+    reuse, shared = reuse_by_application(events), shared_identity_by_application(events)
     history = add_prior_history(events.select(key, ORDER_TS, APPLICANT, "status")).select(
         key, "previous_applications_count", "previous_rejections_count")
     hashed = events.select(
