@@ -101,6 +101,17 @@ def test_only_the_best_cuts_of_spread_rows_are_collected(rows):
     assert one.count() == 1 and many.count() == 4 and found.shape == (3, 4, 1)
 
 
+def test_spread_rows_send_one_cut_of_a_task_for_each_node(rows, monkeypatch):
+    params = BoostingParams(max_depth=3)
+    edges = boosting._bin_edges(rows, params.max_bins)
+    spread = boosting._SpreadRows(boosting._binned(rows.repartition(4).checkpoint(), edges), 1.0, params)
+    monkeypatch.setattr(type(rows.sparkSession.sparkContext), "defaultParallelism", 1)
+    tree = TreeEnsemble(np.zeros((1, 7), dtype=np.int64), np.full((1, 7), np.inf), np.zeros((1, 8)))
+    found = spread.splits(0, tree, 0, np.ones(1, dtype=bool), np.arange(3))
+    spread.close()
+    assert np.isfinite(found[:, 0]).sum() == 1
+
+
 def test_latest_entry_before_equals_a_plain_search(spark):
     draw, start = np.random.default_rng(3), dt.datetime(2026, 1, 1)
     history = [(i, start + dt.timedelta(hours=int(h)), f"v{i}") for i, h in enumerate(draw.integers(0, 900, 40))]
