@@ -8,9 +8,10 @@ import threading
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from ringfence.operators import boosting
+from ringfence.operators import boosting, network
 from ringfence.operators import evaluation as ev
 from ringfence.operators.asof import latest_before
 from ringfence.operators.boosting import BoostingParams, TreeEnsemble, grow_trees
@@ -169,6 +170,29 @@ def test_a_reloaded_bundle_scores_the_same(spark, small, tmp_path):
     assert a.exceptAll(b).count() == 0
 
 
+def test_a_network_learns_what_no_single_feature_tells(spark):
+    draw = np.random.default_rng(7)
+    x = draw.normal(size=(4000, 2))
+    data = [(row.tolist(), float(row[0] * row[1] > 0)) for row in x]
+    rows = spark.createDataFrame(data, "features array<double>, label double").repartition(3).checkpoint()
+    model = network.fit_network(rows, [2, 8, 2], 150, seed=3)
+    found = model.transform(rows.withColumn("features", array_to_vector("features")))
+    scored = found.select("label", vector_to_array("probability")[1].alias("probability"))
+    assert ev.roc_auc(scored).first()["auc_roc"] > 0.97
+    # The model holds the very network whose loss was lowered.
+    own = network.loss_and_gradient(model.weights.toArray(), [2, 8, 2], x, (x[:, 0] * x[:, 1] > 0).astype(np.uint8))[0] / len(x)
+    assert abs(ev.log_loss(scored).first()["log_loss"] - own) < 1e-6
+
+
+def test_the_loss_of_a_network_falls_along_its_gradient():
+    draw = np.random.default_rng(8)
+    x, label, weights = draw.normal(size=(50, 3)), draw.integers(0, 2, 50), draw.normal(size=26)
+    gradient = network.loss_and_gradient(weights, [3, 4, 2], x, label)[1:]
+    steps = 1e-5 * np.eye(26)
+    losses = [[network.loss_and_gradient(weights + sign * step, [3, 4, 2], x, label)[0] for sign in (1, -1)] for step in steps]
+    assert np.allclose(gradient, [(up - down) / 2e-5 for up, down in losses], atol=1e-5)
+
+
 def test_the_neural_scorer_ranks_later_applications(spark, medium):
     scored = training.neural_scorer(spark, medium)
     labels = applications(spark, medium).select("application_id", F.col(LABEL).alias("label"))
